@@ -167,6 +167,39 @@ def unmatched_changes(changes: DataFrame, target: DataFrame) -> DataFrame:
 # -- applying change sets -----------------------------------------------------
 
 
+def winner_state(changes: DataFrame) -> DataFrame:
+    """Mergeable per-id state of a change set: the latest change and the latest usable age.
+
+    Columns: id, w (struct changed_at, change_id, op, name) and a (struct
+    changed_at, change_id, age; NULL when no valid non-delete change has an
+    age).  Two states merge with ``merge_winner_states``, so a change set can
+    be folded in piece by piece (for example one stream micro-batch at a time)
+    and give the same winners in any order.  Exact repeats change nothing.
+    """
+    rows = valid_changes(changes)
+    age_key = F.when((F.col("op") != "delete") & F.col("age").isNotNull(), _latest_key())
+    return rows.groupBy("id").agg(
+        F.max_by(F.struct("changed_at", "change_id", "op", "name"), _latest_key()).alias("w"),
+        F.max_by(F.struct("changed_at", "change_id", "age"), age_key).alias("a"),
+    )
+
+
+def merge_winner_states(*states: DataFrame) -> DataFrame:
+    """Combine winner states; the result equals the state of all their changes together."""
+    union = states[0]
+    for s in states[1:]:
+        union = union.unionByName(s)
+    return union.groupBy("id").agg(
+        F.max_by(F.col("w"), F.struct("w.changed_at", "w.change_id")).alias("w"),
+        F.max_by(F.col("a"), F.when(F.col("a").isNotNull(), F.struct("a.changed_at", "a.change_id"))).alias("a"),
+    )
+
+
+def winners_from_state(state: DataFrame) -> DataFrame:
+    """(id, op, name, changed_at, age) from a winner state."""
+    return state.select("id", "w.op", "w.name", "w.changed_at", F.col("a.age").alias("age"))
+
+
 def change_winners(changes: DataFrame) -> DataFrame:
     """Per id, the change a merge applies: (id, op, name, changed_at, age).
 
@@ -175,13 +208,7 @@ def change_winners(changes: DataFrame) -> DataFrame:
     (NULL when there is none).  Exact repeats do not change the result, so no
     de-duplication shuffle is needed.
     """
-    rows = valid_changes(changes)
-    age_key = F.when((F.col("op") != "delete") & F.col("age").isNotNull(), _latest_key())
-    agg = rows.groupBy("id").agg(
-        F.max_by(F.struct("op", "name", "changed_at"), _latest_key()).alias("w"),
-        F.max_by(F.col("age"), age_key).alias("age"),
-    )
-    return agg.select("id", "w.op", "w.name", "w.changed_at", "age")
+    return winners_from_state(winner_state(changes))
 
 
 def _matched_ids(target: DataFrame, winners: DataFrame) -> DataFrame:
