@@ -115,10 +115,20 @@ def apply_change_batches(
     store.check_mutable(table)
     if quarantine is not None:
         store.create_or_replace(ch.invalid_changes(changes), quarantine)
-    store.rewrite(ch.apply_changes(store.read(table), changes), table)
+    _apply_staged(store, table, changes)
     return store.read(table)
 
 
+def _apply_staged(store: TableStore, table: TableName, changes: DataFrame) -> None:
+    """Rewrite ``table`` with ``changes`` applied, computing the per-id winners once.
+
+    The winners feed both the update join and the insert check; staging them
+    keeps the change set to one scan and one shuffle.
+    """
+    winners = store.stage(ch.change_winners(changes), "winners")
+    store.rewrite(ch.apply_winners(store.read(table), winners), table)
+
+
 def resume_change_batches(
     store: TableStore, table: TableName, changes: DataFrame, log: CommitLog
 ) -> DataFrame:
@@ -136,7 +146,7 @@ def resume_change_batches(
         return store.read(table)
     started = dt.datetime.now(dt.timezone.utc)
     log.record(batch_ids, "merge", "started", started_at=started)
-    store.rewrite(ch.apply_changes(store.read(table), pending), table)
+    _apply_staged(store, table, pending)
     log.record(batch_ids, "merge", "committed", started_at=started, rows_written=store.read(table).count())
     return store.read(table)
 
@@ -308,18 +318,33 @@ def apply_column_requests(
 def load_landing_rows(
     store: TableStore, lines: DataFrame, records: TableName, quarantine: TableName
 ) -> DataFrame:
-    """Validate landing lines; store the typed records and the quarantined lines."""
-    store.create_or_replace(landing.valid_records(lines), records)
-    store.create_or_replace(landing.quarantined_lines(lines), quarantine)
+    """Validate landing lines; store the typed records and the quarantined lines.
+
+    Lines are de-duplicated and parsed once into a staged result that both
+    tables are then written from.
+    """
+    parsed = store.stage(landing.parse_landing(landing.distinct_lines(lines)), "landing_parsed")
+    store.create_or_replace(landing.rows_where(parsed, F.col("reason").isNull(), landing.RECORD_COLUMNS), records)
+    store.create_or_replace(
+        landing.rows_where(parsed, F.col("reason").isNotNull(), ("file_name", "line_no", "payload", "reason")),
+        quarantine,
+    )
     return store.read(records)
 
 
 def landing_winners(lines: DataFrame) -> DataFrame:
     """Per id, the valid landing record with the greatest (updated_at, received_at, file_name, line_no)."""
-    parsed = landing.parse_landing(landing.distinct_lines(lines)).where(F.col("reason").isNull())
+    return winners_of_parsed(landing.parse_landing(landing.distinct_lines(lines)))
+
+
+def winners_of_parsed(parsed: DataFrame) -> DataFrame:
+    """``landing_winners`` from lines already parsed by ``sources.landing.parse_landing``."""
     values = ["name", "age", "balance", "tags", "address", "updated_at"]
+    valid = landing.rows_where(
+        parsed, F.col("reason").isNull(), ["id", *values, "received_at", "file_name", "line_no"]
+    )
     order = F.struct("updated_at", "received_at", "file_name", "line_no")
-    agg = parsed.groupBy("id").agg(F.max_by(F.struct(*values), order).alias("w"))
+    agg = valid.groupBy("id").agg(F.max_by(F.struct(*values), order).alias("w"))
     return agg.select("id", *(F.col(f"w.{c}").alias(c) for c in values))
 
 
@@ -347,7 +372,12 @@ def upsert_landing(
 ) -> DataFrame:
     """Upsert the winning valid landing record per id into the table; rerunning changes nothing."""
     store.check_mutable(table)
+    parsed = store.stage(landing.parse_landing(landing.distinct_lines(lines)), "landing_parsed")
     if quarantine is not None:
-        store.create_or_replace(landing.quarantined_lines(lines), quarantine)
-    store.rewrite(upsert_records(store.read(table), landing_winners(lines)), table)
+        store.create_or_replace(
+            landing.rows_where(parsed, F.col("reason").isNotNull(), ("file_name", "line_no", "payload", "reason")),
+            quarantine,
+        )
+    winners = store.stage(winners_of_parsed(parsed), "landing_winners")
+    store.rewrite(upsert_records(store.read(table), winners), table)
     return store.read(table)

@@ -211,6 +211,19 @@ class TableStore:
             args={"d": f"{_quote(name.catalog)}.{_quote(name.database)}", "loc": f"{self.root}/{name.database}.db"},
         )
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once to a fresh folder under the root and return it read back.
+
+        For an intermediate result that a job uses several times: it is
+        computed once, and plans built on it start from files instead of the
+        whole lineage.
+        """
+        if self.root is None:
+            raise ValueError("staging needs a root folder")
+        path = f"{self.root}/_staged/{label}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def append(self, df: DataFrame, name: TableName) -> None:
         """Add rows to a table (used for logs); creates the table when missing."""
         if not self.exists(name):
