@@ -307,9 +307,15 @@ def batch_update_source(changes: DataFrame) -> DataFrame:
     return latest_per_id(rows, ["name", "age"])
 
 
-def merge_batch_source(target: DataFrame, src: DataFrame) -> DataFrame:
+def merge_batch_source(target: DataFrame, src: DataFrame, unique_source: bool = False) -> DataFrame:
     """One update-only merge step from a source (id, name, age): name always, age when not NULL."""
-    return merge_update(target, src, ["id"], {"name": "name", "age": F.coalesce(source("age"), F.col("age"))})
+    return merge_update(
+        target,
+        src,
+        ["id"],
+        {"name": "name", "age": F.coalesce(source("age"), F.col("age"))},
+        unique_source=unique_source,
+    )
 
 
 def merge_batch_updates(target: DataFrame, batch_changes: DataFrame) -> DataFrame:

@@ -168,14 +168,20 @@ def run_batches(
 ) -> DataFrame:
     """Run ``step`` per batch in ascending order, one committed table state and log entry each.
 
-    Batches already committed in ``log`` are skipped, so a stopped run resumes
-    where it stopped.  Each step reads the table as the previous step left it,
-    which also cuts the plan's lineage.
+    A restarted run resumes at the first batch without a committed entry and
+    runs every later batch again in order.  Skipping a later batch that was
+    logged out of order would apply an earlier batch on top of it; running
+    the tail again is safe because the steps (update-only merges, deletes)
+    give the same table when a suffix of them is replayed in order.  Each step
+    reads the table as the previous step left it, which also cuts the plan's
+    lineage.
     """
     store.check_mutable(table)
     done = {r.batch_id for r in log.committed_batches(operation).collect()}
+    pending = [b for b in batch_ids if b not in done]
+    start = pending[0] if pending else None
     for b in batch_ids:
-        if b in done:
+        if start is None or b < start:
             continue
         started = dt.datetime.now(dt.timezone.utc)
         store.rewrite(step(store.read(table), b), table)
@@ -183,7 +189,7 @@ def run_batches(
     return store.read(table)
 
 
-def stage_batch_sources(store: TableStore, changes: DataFrame, name: TableName) -> DataFrame:
+def stage_batch_sources(store: TableStore, changes: DataFrame, label: str) -> DataFrame:
     """Write every batch's update-merge source once, partitioned by batch_id.
 
     One aggregation over all changes replaces one scan of the whole change
@@ -194,17 +200,16 @@ def stage_batch_sources(store: TableStore, changes: DataFrame, name: TableName)
         F.max_by(F.struct("name", "age"), F.struct("changed_at", "change_id")).alias("s")
     )
     sources = agg.select("batch_id", "id", "s.name", "s.age")
-    path = f"{store.root}/{name.database}.{name.table}"
-    sources.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
-    return store.spark.read.parquet(path)
+    return store.stage(sources, label, partition_by=["batch_id"])
 
 
 def merge_batches_in_order(store: TableStore, table: TableName, changes: DataFrame, log: CommitLog) -> DataFrame:
     """Update-only merges, one per batch in batch_id order; later batches overwrite earlier ones."""
-    sources = stage_batch_sources(store, changes, TableName.of(table.catalog, table.database, table.table + "_sources"))
+    sources = stage_batch_sources(store, changes, f"{table.table}_sources")
 
     def step(current: DataFrame, b: int) -> DataFrame:
-        return ch.merge_batch_source(current, sources.where(F.col("batch_id") == b).drop("batch_id"))
+        src = sources.where(F.col("batch_id") == b).drop("batch_id")
+        return ch.merge_batch_source(current, src, unique_source=True)
 
     return run_batches(store, table, _batch_ids(changes), step, log, "merge")
 
@@ -213,10 +218,15 @@ def daily_maintenance(
     store: TableStore, table: TableName, changes: DataFrame, requests: DataFrame, log: CommitLog
 ) -> DataFrame:
     """Per batch in order: merge that batch's updates, then apply that batch's delete requests."""
-    sources = stage_batch_sources(store, changes, TableName.of(table.catalog, table.database, table.table + "_sources"))
+    sources = stage_batch_sources(store, changes, f"{table.table}_sources")
+
+    with_requests = set(_batch_ids(ranges.applicable_ranges(requests)))
 
     def step(current: DataFrame, b: int) -> DataFrame:
-        merged = ch.merge_batch_source(current, sources.where(F.col("batch_id") == b).drop("batch_id"))
+        src = sources.where(F.col("batch_id") == b).drop("batch_id")
+        merged = ch.merge_batch_source(current, src, unique_source=True)
+        if b not in with_requests:
+            return merged
         return ranges.delete_in_ranges(merged, requests.where(F.col("batch_id") == b))
 
     return run_batches(store, table, _batch_ids(changes, requests), step, log, "maintenance")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import sql_type_text
+from tablewright.session import shared_dir
 
 
 class UnsupportedTable(Exception):
@@ -211,17 +212,20 @@ class TableStore:
             args={"d": f"{_quote(name.catalog)}.{_quote(name.database)}", "loc": f"{self.root}/{name.database}.db"},
         )
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` once to a fresh folder under the root and return it read back.
+    def stage(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` once to a fresh folder and return it read back.
 
         For an intermediate result that a job uses several times: it is
         computed once, and plans built on it start from files instead of the
-        whole lineage.
+        whole lineage.  The folder is under the root, or under the cluster's
+        shared folder (``spark.checkpoint.dir``) when the store has no root.
         """
-        if self.root is None:
-            raise ValueError("staging needs a root folder")
-        path = f"{self.root}/_staged/{label}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        base = self.root or f"{shared_dir(self.spark)}/tablewright"
+        path = f"{base}/_staged/{label}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, name: TableName) -> None:
