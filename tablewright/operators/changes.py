@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import days_late, is_late_change, is_valid_change, normalized_op
 from tablewright.operators.merge import merge_update, source
+from tablewright.operators.transforms import multiset_diff
 
 CHANGE_COLUMNS = ("change_id", "batch_id", "id", "op", "name", "age", "changed_at", "source")
 
@@ -40,8 +41,12 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
-    """Distinct rows no merge can apply, with ``reason`` 'null_id' or 'bad_op'."""
-    rows = distinct_changes(changes).where(~is_valid_change())
+    """Distinct rows no merge can apply, with ``reason`` 'null_id' or 'bad_op'.
+
+    Copies are identical, so filtering before de-duplicating gives the same
+    rows and only the (few) invalid rows are shuffled.
+    """
+    rows = distinct_changes(changes.where(~is_valid_change()))
     return rows.select(
         "change_id",
         "batch_id",
@@ -62,13 +67,13 @@ def repeated_change_rows(changes: DataFrame) -> DataFrame:
 
 def late_changes(changes: DataFrame) -> DataFrame:
     """Distinct rows whose change happened before their batch's day, with whole days late."""
-    rows = distinct_changes(changes).where(is_late_change())
+    rows = distinct_changes(changes.where(is_late_change()))
     return rows.select("change_id", "batch_id", "id", "changed_at", days_late().alias("days_late"))
 
 
 def latest_change_per_id(changes: DataFrame) -> DataFrame:
     """Per id with a valid change: the winning row and the number of distinct valid rows."""
-    rows = valid_changes(distinct_changes(changes))
+    rows = distinct_changes(valid_changes(changes))
     agg = rows.groupBy("id").agg(
         F.max_by(F.struct(*CHANGE_COLUMNS), _latest_key()).alias("w"),
         F.count(F.lit(1)).alias("n_changes"),
@@ -82,7 +87,7 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
 
 def batch_multi_match_ids(changes: DataFrame) -> DataFrame:
     """(batch_id, id) with two or more distinct valid rows, which would fail a direct merge."""
-    rows = valid_changes(distinct_changes(changes))
+    rows = distinct_changes(valid_changes(changes))
     return (
         rows.groupBy("batch_id", "id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -92,7 +97,7 @@ def batch_multi_match_ids(changes: DataFrame) -> DataFrame:
 
 def distinct_valid_counts(changes: DataFrame) -> DataFrame:
     """(id, n_changes): distinct valid rows per id."""
-    rows = valid_changes(distinct_changes(changes))
+    rows = distinct_changes(valid_changes(changes))
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("n_changes"))
 
 
@@ -144,20 +149,22 @@ def batch_stats_from_messages(per_change: DataFrame) -> DataFrame:
 def unmatched_changes(changes: DataFrame, target: DataFrame) -> DataFrame:
     """Per batch: distinct valid rows, those whose id is in no target row, and their distinct ids.
 
-    Only the distinct changed ids are checked against the target (a semi-join
-    that reads the target's id column alone); the small matched-id set is then
-    joined back to the change rows.
+    The change set is de-duplicated into counts per (batch, id).  The target's
+    id column is streamed against the distinct changed ids (the side adaptive
+    execution can broadcast), and the matched-id set is joined back to the
+    counts.
     """
-    rows = valid_changes(distinct_changes(changes))
-    changed_ids = rows.select("id").distinct()
-    matched = changed_ids.join(target.select("id"), "id", "left_semi").withColumn("matched", F.lit(True))
     per_id = (
-        rows.groupBy("batch_id", "id")
+        distinct_changes(valid_changes(changes))
+        .groupBy("batch_id", "id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(matched, "id", "left")
+    )
+    changed_ids = per_id.select("id").distinct()
+    matched = (
+        target.select("id").join(changed_ids, "id", "left_semi").distinct().withColumn("matched", F.lit(True))
     )
     unmatched = F.col("matched").isNull()
-    return per_id.groupBy("batch_id").agg(
+    return per_id.join(matched, "id", "left").groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("valid_rows"),
         F.coalesce(F.sum(F.when(unmatched, F.col("n"))), F.lit(0)).cast("long").alias("unmatched_rows"),
         F.count(F.when(unmatched, F.lit(1))).alias("unmatched_ids"),
@@ -265,19 +272,21 @@ def apply_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def change_effect_summary(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row: rows that applying ``changes`` would insert, delete, update or leave alone."""
-    winners = change_winners(changes)
-    ops = winners.select(F.col("id").alias("_w_id"), F.col("op").alias("_w_op"))
-    joined = target.select("id").join(ops, F.col("id") == F.col("_w_id"), "left")
-    candidates = winners.where(F.col("op").isin("insert", "upsert"))
-    inserted = candidates.join(_matched_ids(target, candidates), "id", "left_anti").select(
-        F.count(F.lit(1))
-    )
+    """One row: rows that applying ``changes`` would insert, delete, update or leave alone.
+
+    The target is reduced to a row count per id and the changes to one
+    winning operation per id; a single full outer join of the two aggregates
+    classifies everything (a hot id is one row on each side).
+    """
+    ops = change_winners(changes).select(F.col("id").alias("_w_id"), F.col("op").alias("_w_op"))
+    counts = target.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(ops, F.col("id") == F.col("_w_id"), "full_outer")
+    has_rows = F.col("_n").isNotNull()
     return joined.agg(
-        inserted.scalar().cast("long").alias("inserted"),
-        F.count(F.when(F.col("_w_op") == "delete", F.lit(1))).alias("deleted"),
-        F.count(F.when(F.col("_w_op") != "delete", F.lit(1))).alias("updated"),
-        F.count(F.when(F.col("_w_op").isNull(), F.lit(1))).alias("unchanged"),
+        F.count(F.when(~has_rows & F.col("_w_op").isin("insert", "upsert"), F.lit(1))).alias("inserted"),
+        F.coalesce(F.sum(F.when(F.col("_w_op") == "delete", F.col("_n"))), F.lit(0)).cast("long").alias("deleted"),
+        F.coalesce(F.sum(F.when(F.col("_w_op") != "delete", F.col("_n"))), F.lit(0)).cast("long").alias("updated"),
+        F.coalesce(F.sum(F.when(F.col("_w_op").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("unchanged"),
     )
 
 
@@ -297,8 +306,23 @@ def latest_name_source(changes: DataFrame) -> DataFrame:
 
 
 def merge_latest_names(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Update-only merge of each row's name from the latest valid update or upsert for its id."""
-    return merge_update(target, latest_name_source(changes), ["id"], {"name": "name"})
+    """Update-only merge of each row's name from the latest valid update or upsert for its id.
+
+    The source is one row per id by construction, so it is not aggregated again.
+    """
+    return merge_update(target, latest_name_source(changes), ["id"], {"name": "name"}, unique_source=True)
+
+
+def changed_rows_diff(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """Multiset difference between ``target`` and ``target`` with ``winners`` applied.
+
+    Only rows whose id has a winning change can differ (every other row is
+    copied unchanged), so both sides are first cut down to those ids with a
+    semi-join, and only they are shuffled for the comparison.  ``winners``
+    is read three times; pass it staged (written once) for large inputs.
+    """
+    touched = target.join(winners.select("id"), "id", "left_semi").select(*target.columns)
+    return multiset_diff(touched, apply_winners(touched, winners))
 
 
 def batch_update_source(changes: DataFrame) -> DataFrame:

@@ -173,9 +173,9 @@ def merge_latest_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Multiset difference between people and people after applying all change batches."""
-    people = inputs.people(spark, folder)
-    after = ch.apply_changes(people, inputs.person_changes(spark, folder))
-    return transforms.multiset_diff(people, after)
+    store = _store(spark, "table_diff")
+    winners = store.stage(ch.change_winners(inputs.person_changes(spark, folder)), "winners")
+    return ch.changed_rows_diff(inputs.people(spark, folder), winners)
 
 
 # -- approximate statistics --------------------------------------------------
@@ -192,7 +192,7 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids with at least 1% of the distinct valid changes, with estimated counts."""
-    rows = ch.valid_changes(ch.distinct_changes(inputs.person_changes(spark, folder)))
+    rows = ch.distinct_changes(ch.valid_changes(inputs.person_changes(spark, folder)))
     return sketches.heavy_hitters(rows, "id", support=0.01)
 
 
