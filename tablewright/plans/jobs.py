@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -172,20 +173,26 @@ def run_batches(
     runs every later batch again in order.  Skipping a later batch that was
     logged out of order would apply an earlier batch on top of it; running
     the tail again is safe because the steps (update-only merges, deletes)
-    give the same table when a suffix of them is replayed in order.  Each step
-    reads the table as the previous step left it, which also cuts the plan's
-    lineage.
+    give the same table when a suffix of them is replayed in order.  For the
+    same reason a batch's log entry may be written while the next batch is
+    already running: at most one entry is in flight, and a run that stops
+    before it lands only replays that batch.  Each step reads the table as
+    the previous step left it, which also cuts the plan's lineage.
     """
     store.check_mutable(table)
     done = {r.batch_id for r in log.committed_batches(operation).collect()}
     pending = [b for b in batch_ids if b not in done]
-    start = pending[0] if pending else None
-    for b in batch_ids:
-        if start is None or b < start:
-            continue
-        started = dt.datetime.now(dt.timezone.utc)
-        store.rewrite(step(store.read(table), b), table)
-        log.record([b], operation, "committed", started_at=started)
+    if not pending:
+        return store.read(table)
+    with ThreadPoolExecutor(max_workers=1, thread_name_prefix="commit-log") as logger:
+        in_flight = None
+        for b in (b for b in batch_ids if b >= pending[0]):
+            started = dt.datetime.now(dt.timezone.utc)
+            store.rewrite(step(store.read(table), b), table)
+            if in_flight is not None:
+                in_flight.result()
+            in_flight = logger.submit(log.record, [b], operation, "committed", started)
+        in_flight.result()
     return store.read(table)
 
 
