@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
-from tablewright.operators import ranges, sketches, transforms
+from tablewright.operators import quality, ranges, sketches, transforms
 from tablewright.plans import jobs
 from tablewright.plans.commit_log import CommitLog, commit_log_status as log_status
 from tablewright.session import run_dir, unique_name
@@ -249,6 +249,16 @@ def commit_log_status(spark: SparkSession, folder: str) -> DataFrame:
     return log_status(log, batches, "merge")
 
 
+def people_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people rows fail each data-quality check."""
+    return quality.people_quality_report(inputs.people(spark, folder))
+
+
+def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: delivered, distinct, repeated, valid and quarantined lines."""
+    return quality.landing_file_summary(inputs.landing_rows(spark, folder))
+
+
 def delete_request_check(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.delete_request_check(inputs.people(spark, folder), inputs.delete_requests(spark, folder))
 
