@@ -1,4 +1,4 @@
-"""SQL statements of what the named queries return, for checking them on another engine.
+"""SQL statements of the named queries' results, for checking them on another engine.
 
 Each ``sql/<query>.sql`` file states, over the input tables registered as
 views under their own names, the rows its query must return.  They are
@@ -12,12 +12,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL text stating what query ``name`` returns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of the queries that have a SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tablewright.plans import workload
-from tablewright.plans.reference_sql import reference_sql, reference_sql_names
+from tablewright.plans.result_sql import result_sql, result_sql_names
 
 from .compare import assert_same_rows
 from .conftest import duck_for
@@ -15,7 +15,7 @@ PER_BATCH_JOBS = {"merge_batches_in_order", "daily_maintenance"}
 # The range update fails by design when an id in 1..500 repeats, as it does in sf0.001 and odd.
 NEEDS_UNIQUE_RANGE = {"update_range", "table_lifecycle"}
 
-NAMES = [n for n in reference_sql_names() if hasattr(workload, n)]
+NAMES = [n for n in result_sql_names() if hasattr(workload, n)]
 
 
 def _cases():
@@ -30,7 +30,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("name,scale", list(_cases()))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_result_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     df = getattr(workload, name)(spark, folder)
-    assert_same_rows(df, duck_for(folder), reference_sql(name))
+    assert_same_rows(df, duck_for(folder), result_sql(name))
