@@ -39,6 +39,42 @@ PEOPLE_SCHEMA = T.StructType(
 
 PEOPLE_COLUMNS = tuple(PEOPLE_SCHEMA.names)
 
+# Schema of a change message.
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("batch_id", T.IntegerType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+    ]
+)
+
+# Schema of a delete request.
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("batch_id", T.IntegerType()),
+        T.StructField("id_lo", T.LongType()),
+        T.StructField("id_hi", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# Schema of a delivered landing line.
+LANDING_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``folder``."""
@@ -58,4 +94,5 @@ def delete_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "landing_rows")
+    """Landing lines, read with their declared schema rather than the files' own."""
+    return spark.read.schema(LANDING_SCHEMA).parquet(f"{folder.rstrip('/')}/landing_rows.parquet")

@@ -27,41 +27,10 @@ from pyspark.storagelevel import StorageLevel
 from tablewright.functions.columns import is_late_change, is_valid_change
 from tablewright.operators import changes as ch
 from tablewright.operators import ranges
-from tablewright.sources import landing
+from tablewright.sources import inputs, landing
 from tablewright.sources.catalog import TableName, TableStore
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("change_id", T.LongType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("age", T.IntegerType()),
-        T.StructField("changed_at", T.TimestampType()),
-        T.StructField("source", T.StringType()),
-    ]
-)
-
-REQUEST_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("id_lo", T.LongType()),
-        T.StructField("id_hi", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-LANDING_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
+CHANGE_SCHEMA, REQUEST_SCHEMA, LANDING_SCHEMA = inputs.CHANGE_SCHEMA, inputs.REQUEST_SCHEMA, inputs.LANDING_SCHEMA
 
 
 class _StatePartitions:
