@@ -83,10 +83,18 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _default_root(spark: SparkSession, table: TableName) -> str | None:
+    """Without ``--root``, new versions and side tables go next to the table's current folder."""
+    probe = TableStore(spark)
+    if not probe.exists(table):
+        return None
+    return probe.location(table).rstrip("/").rsplit("/", 1)[0]
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run one job and return what it reports."""
     table = TableName.parse(args.table)
-    store = TableStore(spark, args.root)
+    store = TableStore(spark, args.root or _default_root(spark, table))
     label = getattr(args, "label", None) or str(table)
     read = spark.read.parquet
 
