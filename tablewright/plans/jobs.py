@@ -140,9 +140,11 @@ def resume_change_batches(
     gives the same table and neither skips nor repeats a batch's effect.
     """
     store.check_mutable(table)
-    done = log.committed_batches("merge")
-    pending = changes.join(F.broadcast(done), "batch_id", "left_anti")
-    batch_ids = sorted(r.batch_id for r in pending.select("batch_id").distinct().collect())
+    # At most one id per batch (one a day): small enough to filter with, and the
+    # filter is pushed into the scan of the change set.
+    done = sorted(r.batch_id for r in log.committed_batches("merge").collect())
+    pending = changes.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(done)) if done else changes
+    batch_ids = sorted(r.batch_id for r in pending.select("batch_id").distinct().collect() if r.batch_id is not None)
     if not batch_ids:
         return store.read(table)
     started = dt.datetime.now(dt.timezone.utc)
@@ -226,7 +228,6 @@ def daily_maintenance(
 ) -> DataFrame:
     """Per batch in order: merge that batch's updates, then apply that batch's delete requests."""
     sources = stage_batch_sources(store, changes, f"{table.table}_sources")
-
     with_requests = set(_batch_ids(ranges.applicable_ranges(requests)))
 
     def step(current: DataFrame, b: int) -> DataFrame:
