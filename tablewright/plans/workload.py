@@ -1,10 +1,11 @@
 """Named reports and jobs over a folder holding the workload's input tables.
 
-Every function takes ``(spark, folder)`` and returns a lazy DataFrame.  Jobs
-on a stored table first store their input as a named, external,
-unpartitioned Parquet table in a fresh folder under the cluster's shared
-folder (``spark.checkpoint.dir``), run, and return the table read back by
-name, so the result outlives the call and reflects what the job committed.
+Every function takes ``(spark, folder)`` and returns a DataFrame.  Reports
+are lazy.  Jobs on a stored table run when called: they first store their
+input as a named, external, unpartitioned Parquet table in a fresh folder
+under the cluster's shared folder (``spark.checkpoint.dir``), run, and return
+the table read back by name, so the result outlives the call and reflects
+what the job committed.
 """
 
 from __future__ import annotations
