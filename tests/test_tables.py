@@ -112,3 +112,41 @@ def test_names_are_bound_as_identifiers_not_spliced(spark, store, name):
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND|not a valid name"):
         store.sql("SELECT count(*) AS n FROM IDENTIFIER(:t)", hostile).first()
     assert store.read(name).count() == 2
+
+
+def test_nested_types_survive_every_mutation(spark, store, name):
+    import datetime as dt
+    import decimal
+
+    ddl = (
+        "id bigint, name string, tags array<string>, props map<string,int>, "
+        "address struct<city:string,postcode:string>, balance decimal(12,2), seen timestamp"
+    )
+    ts = dt.datetime(2026, 1, 2, 3, 4, 5)
+    rows = [
+        (i, f"n{i}", ["a", None, "a"], {"k": i}, ("c", None), decimal.Decimal("-1.25"), ts)
+        for i in range(1, 8)
+    ]
+    store.create_or_replace(spark.createDataFrame(rows, ddl), name)
+    jobs.update_range(store, name, 2, 3)
+    jobs.delete_range(store, name, 5, 6)
+    jobs.add_new_column(store, name)
+    out = store.read(name)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "bigint", "string", "array<string>", "map<string,int>", "struct<city:string,postcode:string>",
+        "decimal(12,2)", "timestamp", "string",
+    ]
+    got = {r.id: r for r in out.collect()}
+    assert sorted(got) == [1, 2, 3, 4, 7]
+    assert got[2].name == "Updated_Name" and got[4].name == "n4"
+    r = got[7]
+    assert (r.tags, r.props, tuple(r.address), r.balance, r.seen) == (
+        ["a", None, "a"], {"k": 7}, ("c", None), decimal.Decimal("-1.25"), ts
+    )
+
+
+def test_frames_built_before_a_rewrite_keep_their_rows(store, name):
+    jobs.seed_table(store, name, 10)
+    before = store.read(name)
+    jobs.delete_range(store, name, 1, 5)
+    assert before.count() == 10 and store.read(name).count() == 5
