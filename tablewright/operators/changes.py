@@ -115,25 +115,34 @@ def change_batch_stats(changes: DataFrame) -> DataFrame:
     """Per batch: rows, distinct rows, distinct ids, repeats, late, invalid and max rows per id.
 
     Three aggregations, each over the previous one's much smaller output:
-    per change_id (copies), per (batch, id), per batch.
+    per change_id (copies), per (batch, id), per batch.  The late and invalid
+    flags are computed before the first one, so every aggregation buffer is
+    fixed-width and Spark hashes instead of sorting the whole change set.
     """
-    per_change = changes.groupBy("change_id").agg(
+    flagged = changes.select(
+        "change_id",
+        "batch_id",
+        "id",
+        is_late_change().alias("late"),
+        (~is_valid_change()).alias("invalid"),
+    )
+    per_change = flagged.groupBy("change_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.any_value("batch_id").alias("batch_id"),
         F.any_value("id").alias("id"),
-        F.any_value("op").alias("op"),
-        F.any_value("changed_at").alias("changed_at"),
+        F.any_value("late").alias("late"),
+        F.any_value("invalid").alias("invalid"),
     )
     return batch_stats_from_messages(per_change)
 
 
 def batch_stats_from_messages(per_change: DataFrame) -> DataFrame:
-    """Batch statistics from one row per message carrying its number of ``copies``."""
+    """Batch statistics from one row per message with its ``copies`` and ``late``/``invalid`` flags."""
     per_id = per_change.groupBy("batch_id", "id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(is_late_change().cast("long")).alias("late_rows"),
-        F.sum((~is_valid_change()).cast("long")).alias("invalid_rows"),
+        F.sum(F.col("late").cast("long")).alias("late_rows"),
+        F.sum(F.col("invalid").cast("long")).alias("invalid_rows"),
     )
     return per_id.groupBy("batch_id").agg(
         F.sum("rows").cast("long").alias("rows"),
