@@ -242,8 +242,10 @@ class ChangeApplier:
 
     State is the mergeable winner state of every change seen (one row per
     id), stored as its own table.  Each micro-batch folds its changes into the
-    state and rebuilds the table from the base snapshot, so the result does
-    not depend on arrival order or micro-batch boundaries, and a replayed
+    state; only ids changed in the micro-batch can change in the table, so the
+    new table is the current one without those ids plus the base snapshot's
+    rows of those ids with their merged winners applied.  The result does not
+    depend on arrival order or micro-batch boundaries, and a replayed
     micro-batch changes nothing.  Invalid change rows are quarantined.
     """
 
@@ -270,8 +272,13 @@ class ChangeApplier:
         fresh = ch.winner_state(batch)
         merged = ch.merge_winner_states(self.store.read(self.state), fresh) if self.store.exists(self.state) else fresh
         self.store.create_or_replace(merged, self.state)
-        winners = ch.winners_from_state(self.store.read(self.state))
-        self.store.rewrite(ch.apply_winners(self.store.read(self.base), winners), self.table)
+        touched = ch.valid_changes(batch).select("id").distinct()
+        state = self.store.read(self.state).join(touched, "id", "left_semi")
+        base_rows = self.store.read(self.base).join(touched, "id", "left_semi")
+        current = self.store.read(self.table)
+        kept = current.join(touched, "id", "left_anti")
+        changed = ch.apply_winners(base_rows, ch.winners_from_state(state))
+        self.store.rewrite(kept.unionByName(changed), self.table)
 
 
 def start_apply_changes(changes: DataFrame, applier: ChangeApplier, checkpoint: str) -> StreamingQuery:
