@@ -72,13 +72,17 @@ def late_changes(changes: DataFrame) -> DataFrame:
 
 
 def latest_change_per_id(changes: DataFrame) -> DataFrame:
-    """Per id with a valid change: the winning row and the number of distinct valid rows."""
-    rows = distinct_changes(valid_changes(changes))
-    agg = rows.groupBy("id").agg(
-        F.max_by(F.struct(*CHANGE_COLUMNS), _latest_key()).alias("w"),
-        F.count(F.lit(1)).alias("n_changes"),
-    )
-    return agg.select(
+    """Per id with a valid change: the winning row and the number of distinct valid rows.
+
+    Copies cannot change the winner, so it is taken from the rows as they are
+    (one aggregation carrying the row); the count of distinct messages comes
+    from hash aggregations over (id, change_id) alone.  Both results are one
+    row per id and are joined on it.
+    """
+    rows = valid_changes(changes)
+    winners = rows.groupBy("id").agg(F.max_by(F.struct(*CHANGE_COLUMNS), _latest_key()).alias("w"))
+    counts = rows.select("id", "change_id").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_changes"))
+    return winners.join(counts, "id").select(
         "id",
         *(F.col(f"w.{c}").alias(c) for c in CHANGE_COLUMNS if c != "id"),
         "n_changes",
