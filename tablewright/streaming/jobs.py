@@ -124,9 +124,12 @@ def hourly_change_counts(changes: DataFrame, lateness: str = "24 hours") -> Data
     """Changes per UTC hour of changed_at, each message once, rows later than the watermark dropped.
 
     The watermark trails the greatest changed_at seen by ``lateness``.  A row
-    is late when its hour ends at or before the watermark in force when its
-    micro-batch starts.  De-duplication is keyed on the message and its hour,
-    so both stateful steps judge lateness by the hour's end and evict their
+    is late when its hour ends at or before the watermark Spark applies to
+    its micro-batch: that of the previous micro-batch.  When data arrives
+    with pauses, Spark runs a watermark-only micro-batch in between, so the
+    watermark applied is the greatest changed_at of all earlier data minus
+    ``lateness``.  De-duplication is keyed on the message and its hour, so
+    both stateful steps judge lateness by the hour's end and evict their
     state together.
     """
     hours = changes.withWatermark("changed_at", lateness).withColumn("window", F.window("changed_at", "1 hour"))
