@@ -4,7 +4,9 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.operators import changes as ch
 from tablewright.plans import jobs
 from tablewright.plans.commit_log import CommitLog
 from tablewright.session import unique_name
@@ -81,3 +83,23 @@ def test_resume_change_batches_skips_committed_batches_once(setup):
     assert _rows(store.read(table)) == expected
     committed = sorted(r.batch_id for r in log.read().where("status = 'committed'").collect())
     assert committed == [0, 1, 2]
+
+
+def test_a_run_stopped_mid_way_resumes_to_the_same_table(spark, setup):
+    store, table, changes, _, log = setup
+    calls = []
+
+    def failing_step(current, b):
+        calls.append(b)
+        if b == 1 and calls.count(1) == 1:
+            raise RuntimeError("stopped")
+        src = changes.where(F.col("batch_id") == b)
+        return ch.merge_batch_updates(current, src)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.run_batches(store, table, [0, 1, 2], failing_step, log, "merge")
+    assert sorted(r.batch_id for r in log.committed_batches("merge").collect()) == [0]
+    assert _rows(store.read(table))[0] == (1, "a0", 11)
+    jobs.run_batches(store, table, [0, 1, 2], failing_step, log, "merge")
+    assert calls == [0, 1, 1, 2]
+    assert _rows(store.read(table)) == [(1, "a1", 11), (2, "b1", 21), (3, "c2", 31), (None, "n", 40)]

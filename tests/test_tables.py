@@ -150,3 +150,13 @@ def test_frames_built_before_a_rewrite_keep_their_rows(store, name):
     before = store.read(name)
     jobs.delete_range(store, name, 1, 5)
     assert before.count() == 10 and store.read(name).count() == 5
+
+
+def test_mutations_refuse_non_parquet_tables(spark, store):
+    text = TableName.of("spark_catalog", "default", unique_name("jsontable"))
+    path = tempfile.mkdtemp(prefix="tw-json-") + "/t"
+    spark.range(3).write.json(path)
+    spark.sql(f"CREATE TABLE {text.quoted} (id BIGINT) USING json LOCATION '{path}'")
+    with pytest.raises(UnsupportedTable, match="Parquet"):
+        jobs.delete_range(store, text, 0, 1)
+    assert spark.table(text.quoted).count() == 3
