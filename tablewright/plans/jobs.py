@@ -341,7 +341,7 @@ def load_landing_rows(
     Lines are de-duplicated and parsed once into a staged result that both
     tables are then written from.
     """
-    parsed = store.stage(landing.parse_landing(landing.distinct_lines(lines)), "landing_parsed")
+    parsed = store.stage(_parsed_for_staging(lines), "landing_parsed")
     store.create_or_replace(landing.rows_where(parsed, F.col("reason").isNull(), landing.RECORD_COLUMNS), records)
     store.create_or_replace(
         landing.rows_where(parsed, F.col("reason").isNotNull(), ("file_name", "line_no", "payload", "reason")),
@@ -350,6 +350,12 @@ def load_landing_rows(
     return store.read(records)
 
 
+def _parsed_for_staging(lines: DataFrame) -> DataFrame:
+    """Parsed, de-duplicated lines; the raw payload is kept only where the quarantine needs it."""
+    parsed = landing.parse_landing(landing.distinct_lines(lines))
+    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def landing_winners(lines: DataFrame) -> DataFrame:
     """Per id, the valid landing record with the greatest (updated_at, received_at, file_name, line_no)."""
     return winners_of_parsed(landing.parse_landing(landing.distinct_lines(lines)))
@@ -390,7 +396,7 @@ def upsert_landing(
 ) -> DataFrame:
     """Upsert the winning valid landing record per id into the table; rerunning changes nothing."""
     store.check_mutable(table)
-    parsed = store.stage(landing.parse_landing(landing.distinct_lines(lines)), "landing_parsed")
+    parsed = store.stage(_parsed_for_staging(lines), "landing_parsed")
     if quarantine is not None:
         store.create_or_replace(
             landing.rows_where(parsed, F.col("reason").isNotNull(), ("file_name", "line_no", "payload", "reason")),
