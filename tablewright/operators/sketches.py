@@ -9,12 +9,15 @@ partition.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.session import shared_dir
+
 
 def approx_distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``col`` per ``group`` (relative std. error ``rsd``)."""
@@ -65,9 +68,15 @@ def heavy_hitters(df: DataFrame, key: str, support: float, k: int = 1999) -> Dat
     summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _misra_gries(key, k), "key long, n long, total long"
     )
-    total = summaries.agg(F.sum("total")).scalar()
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("n").alias("est_rows"))
-    threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * total
-    return merged.where(F.col("est_rows") >= threshold).select(
+    # One aggregation yields the per-key estimates and, in the NULL-key group,
+    # the row total.  It is small (at most k rows per partition) and is written
+    # once to the shared folder, so the summaries are built once even though
+    # the total and the estimates are read separately.
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tablewright/_staged/heavy-hitters-{uuid.uuid4().hex[:8]}"
+    summaries.groupBy("key").agg(F.sum("n").alias("est_rows"), F.sum("total").alias("total")).write.parquet(path)
+    merged = spark.read.parquet(path)
+    threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * merged.agg(F.sum("total")).scalar()
+    return merged.where(F.col("key").isNotNull() & (F.col("est_rows") >= threshold)).select(
         F.col("key").alias(key), F.col("est_rows").cast("long").alias("est_rows")
     )
