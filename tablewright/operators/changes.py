@@ -162,17 +162,15 @@ def batch_stats_from_messages(per_change: DataFrame) -> DataFrame:
 def unmatched_changes(changes: DataFrame, target: DataFrame) -> DataFrame:
     """Per batch: distinct valid rows, those whose id is in no target row, and their distinct ids.
 
-    The change set is de-duplicated into counts per (batch, id).  The target's
-    id column is streamed against the distinct changed ids (the side adaptive
-    execution can broadcast), and the matched-id set is joined back to the
-    counts.
+    The change set is de-duplicated into counts per (batch, id); the distinct
+    changed ids need no de-duplication by message and come from a hash
+    aggregation of the ids alone.  The target's id column is streamed against
+    them (the side adaptive execution can broadcast), and the matched-id set
+    is joined back to the counts.
     """
-    per_id = (
-        distinct_changes(valid_changes(changes))
-        .groupBy("batch_id", "id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    changed_ids = per_id.select("id").distinct()
+    valid = valid_changes(changes)
+    per_id = distinct_changes(valid).groupBy("batch_id", "id").agg(F.count(F.lit(1)).alias("n"))
+    changed_ids = valid.select("id").distinct()
     matched = (
         target.select("id").join(changed_ids, "id", "left_semi").distinct().withColumn("matched", F.lit(True))
     )
