@@ -76,3 +76,12 @@ def test_profile_reads_each_column_once(spark, data_dir):
     plan = _plan(workload.column_profile(spark, os.path.join(data_dir, "sf0.01")))
     for col, typ in [("id", "bigint"), ("note", "string"), ("tags", "array<string>")]:
         assert f"ReadSchema: struct<{col}:{typ}>" in plan
+
+
+def test_change_reports_shuffle_the_change_set_by_message_at_most_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    people, changes = inputs.people(spark, folder), inputs.person_changes(spark, folder)
+    assert _plan(ch.unmatched_changes(changes, people)).count("hashpartitioning(change_id") == 1
+    assert _plan(ch.latest_change_per_id(changes)).count("hashpartitioning(change_id") == 0
+    stats = _plan(ch.change_batch_stats(changes))
+    assert stats.count("hashpartitioning(change_id") == 1 and "SortAggregate" not in stats
