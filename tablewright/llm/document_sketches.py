@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.tables import with_value
+
 SIZE = 128
 SHINGLE_WORDS = 5
 # Hashes are signed 64-bit integers, so they start at -2^63.
@@ -18,10 +20,12 @@ HASH_RANGE = 2.0**64
 
 def sketch(text: Column, size: int = SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Sorted bottom-``size`` hashes; a shorter text is one shingle, a null one like an empty one."""
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words, F.lit(0)) + 1)
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, shingle_words)))
+
     words = F.split(F.lower(F.trim(F.coalesce(text, F.lit("")))), r"\s+")
-    last = F.greatest(F.size(words) - shingle_words, F.lit(0))
-    shingles = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, shingle_words)))
-    return bottom(shingles, size)
+    return bottom(with_value(words, shingles), size)
 
 
 def bottom(hashes: Column, size: int = SIZE) -> Column:
@@ -35,8 +39,10 @@ def merged(left: Column, right: Column, size: int = SIZE) -> Column:
 
 def resemblance(left: Column, right: Column, size: int = SIZE) -> Column:
     """Estimated share of common shingles among those of either text, from 0 to 1."""
-    union = merged(left, right, size)
-    return F.size(F.array_intersect(F.array_intersect(union, left), right)) / F.size(union)
+    def common(union: Column) -> Column:
+        return F.size(F.array_intersect(F.array_intersect(union, left), right)) / F.size(union)
+
+    return with_value(merged(left, right, size), common)
 
 
 def distinct_shingles(sketch: Column, size: int = SIZE) -> Column:

@@ -8,10 +8,10 @@ field of any text may vary.  Other lines are templates of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import written
+from tablewright.llm.tables import with_value, written
 
 STRETCHES = 5
 LEADING_WORDS = 4
@@ -64,8 +64,11 @@ def drop_repeated_lines(
     places = repeated_line_places(written(line_shapes(docs, min_words, id_col, text_col), "line-shapes"), min_documents)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("hash"))
     joined = rows.join(places, F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text")), "left")
-    lines = F.split(joined["row"][text_col], "\n")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
-    cut = F.array_join(F.transform(staying, lambda i: F.get(lines, i)), "\n")
+
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    cut = with_value(F.split(joined["row"][text_col], "\n"), staying)
     text = F.when(F.col("lines").isNull(), joined["row"][text_col]).otherwise(cut)
     return joined.select(*(text.alias(c) if c == text_col else joined["row"][c].alias(c) for c in docs.columns))

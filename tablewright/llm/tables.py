@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.session import run_dir
 
@@ -27,3 +29,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Path of a tokenizer file; by default ``name`` in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, also where ``use`` repeats it in a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
