@@ -29,14 +29,18 @@ def line_shapes(docs: DataFrame, min_words: int, id_col: str, text_col: str) ->
     words = F.split(F.regexp_replace(F.trim("content"), "[0-9]+", "0"), " ")
     lines = lines.select("id", "text", "line", words.alias("words")).where(F.size("words") >= min_words)
     ends = [F.floor(F.size("words") * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
-    stretches = F.array(*(F.xxhash64(F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
-    shape = F.when(F.size("words") >= 2 * STRETCHES, stretches).otherwise(F.array(F.xxhash64("words")))
+    stretches = F.array(*(F.xxhash64(F.slice("words", a + 1, b - a)).cast("int") for a, b in zip(ends, ends[1:])))
+    whole = F.array(F.xxhash64("words").cast("int"), F.shiftright(F.xxhash64("words"), 32).cast("int"))
+    shape = F.when(F.size("words") >= 2 * STRETCHES, stretches).otherwise(whole)
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
     return lines.select("id", "text", "line", leaf.alias("leaf"), shape.alias("shape"))
 
 
 def repeated_line_places(shapes: DataFrame, min_documents: int) -> DataFrame:
     """``id``, ``text`` and the numbers of its ``lines`` whose template stands in other documents first."""
+    # Most leaves hold lines of one text only and go no further.
+    shared = shapes.groupBy("leaf").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
+    shapes = written(shapes.join(shared, "leaf", "left_semi"), "shared-line-shapes")
     texts = shapes.groupBy("leaf", "shape", "text").agg(F.min("id").alias("id"))
     kinds = texts.groupBy("leaf", "shape").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"))
     top = kinds.groupBy("leaf").agg(F.max(F.struct("texts", "shape")).alias("top"), F.sum("texts").alias("in_leaf"))
