@@ -29,8 +29,8 @@ def line_shapes(docs: DataFrame, min_words: int, id_col: str, text_col: str) ->
     words = F.split(F.regexp_replace(F.trim("content"), "[0-9]+", "0"), " ")
     lines = lines.select("id", "text", "line", words.alias("words")).where(F.size("words") >= min_words)
     ends = [F.floor(F.size("words") * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
-    stretches = F.array(*(F.xxhash64(F.slice("words", a + 1, b - a)).cast("int") for a, b in zip(ends, ends[1:])))
-    whole = F.array(F.xxhash64("words").cast("int"), F.shiftright(F.xxhash64("words"), 32).cast("int"))
+    stretches = F.array(*(F.hash(F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
+    whole = F.array(*(F.shiftright(half, 32).cast("int") for half in (F.xxhash64("words"), F.shiftleft(F.xxhash64("words"), 32))))
     shape = F.when(F.size("words") >= 2 * STRETCHES, stretches).otherwise(whole)
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
     return lines.select("id", "text", "line", leaf.alias("leaf"), shape.alias("shape"))
