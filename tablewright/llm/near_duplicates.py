@@ -5,7 +5,7 @@ whose fingerprints differ in at most ``radius`` bits are linked, and linked
 documents form groups.
 
 Each bit position gets a non-zero vector of ``radius + 1`` bits, and each non-zero
-vector v makes a table: its mask keeps the positions whose vectors are orthogonal to
+vector v makes a table: its mask drops the positions whose vectors are orthogonal to
 v.  Any ``radius`` positions leave some v orthogonal to all of them, so every
 pair within the radius collides in some table.  Fingerprints that collide nowhere
 have no partner.
@@ -32,7 +32,7 @@ def covering_masks(radius: int, bits: int = BITS) -> list[int]:
     """For each table, the bits its mask drops."""
     size = 1 << (radius + 1)
     return [
-        sum(1 << i for i in range(bits) if (i % (size - 1) + 1 & v).bit_count() % 2)
+        sum(1 << i for i in range(bits) if (i % (size - 1) + 1 & v).bit_count() % 2 == 0)
         for v in range(1, size)
     ]
 
