@@ -22,6 +22,11 @@ _BATCH_EPOCH_MICROS = int(BATCH_EPOCH.timestamp()) * 1_000_000
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 
+def quoted(name: str) -> str:
+    """``name`` as one identifier, also where it holds a dot or a backtick."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def prefix_label(col: Column | str, prefix: str) -> Column:
     """``prefix`` followed by the integer's decimal digits, unpadded.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import days_late, is_late_change, is_valid_change, normalized_op
+from tablewright.functions.columns import days_late, is_late_change, is_valid_change, normalized_op, quoted
 from tablewright.operators.merge import merge_update, source
 from tablewright.operators.transforms import multiset_diff
 
@@ -266,7 +266,7 @@ def apply_winners(target: DataFrame, winners: DataFrame) -> DataFrame:
         "updated_at": F.when(hit, F.col("_w_changed_at")).otherwise(target["updated_at"]),
     }
     updated = kept.select(
-        *((updates[c].cast(types[c]) if c in updates else target[c]).alias(c) for c in target.columns)
+        *((updates[c].cast(types[c]) if c in updates else target[quoted(c)]).alias(c) for c in target.columns)
     )
     candidates = winners.where(F.col("op").isin("insert", "upsert"))
     new_rows = candidates.join(_matched_ids(target, candidates), "id", "left_anti")

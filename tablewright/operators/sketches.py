@@ -1,23 +1,14 @@
-"""Approximate statistics: distinct counts, quantiles and heavy hitters.
+"""Distinct counts, quantiles and heavy hitters.
 
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates.  Heavy hitters use Misra-Gries summaries built
-per partition over Arrow batches; the summaries are mergeable, so the final
-step is an ordinary distributed aggregation over at most ``k`` rows per
-partition.
+Distinct counts and quantiles are estimates by Spark's built-in HyperLogLog++ and
+Greenwald-Khanna aggregates; heavy hitters are counted exactly.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.session import shared_dir
-
 
 def approx_distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``col`` per ``group`` (relative std. error ``rsd``)."""
@@ -34,49 +25,10 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int
     ).select(F.col("z.p").alias("p"), F.col("z.v").cast(df.schema[col].dataType).alias(col))
 
 
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf[key]
-            total += len(keys)
-            if len(keys) == 0:
-                continue
-            counts = counts.add(keys.value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {"key": counts.index.astype("int64"), "n": counts.to_numpy(dtype="int64"), "total": 0}
-        )
-        yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "n": [0], "total": [total]})
-
-    return summarize
-
+def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
+    """Keys that hold at least ``support`` of all rows, with their exact counts; NULL is no key.
 
-def heavy_hitters(df: DataFrame, key: str, support: float, k: int = 1999) -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with estimated counts.
-
-    Each partition keeps a Misra-Gries summary of ``k`` counters, which
-    under-counts any key by at most N_partition / (k + 1); summed over
-    partitions the error is at most N / (k + 1).  Keys whose estimate reaches
-    (support - 1/(k+1)) * N are reported, so every key with ``support`` * N
-    rows appears, none below (support - 2/(k+1)) * N does, and each estimate
-    is within N / (k + 1) of the true count.  ``key`` must not be NULL.
+    One counting aggregation; the total is the sum of its groups.
     """
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        _misra_gries(key, k), "key long, n long, total long"
-    )
-    # One aggregation yields the per-key estimates and, in the NULL-key group,
-    # the row total.  It is small (at most k rows per partition) and is written
-    # once to the shared folder, so the summaries are built once even though
-    # the total and the estimates are read separately.
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/tablewright/_staged/heavy-hitters-{uuid.uuid4().hex[:8]}"
-    summaries.groupBy("key").agg(F.sum("n").alias("est_rows"), F.sum("total").alias("total")).write.parquet(path)
-    merged = spark.read.parquet(path)
-    threshold = (F.lit(support) - F.lit(1.0 / (k + 1))) * merged.agg(F.sum("total")).scalar()
-    return merged.where(F.col("key").isNotNull() & (F.col("est_rows") >= threshold)).select(
-        F.col("key").alias(key), F.col("est_rows").cast("long").alias("est_rows")
-    )
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.where(F.col("est_rows") >= F.lit(support) * counts.agg(F.sum("est_rows")).scalar())

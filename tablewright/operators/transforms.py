@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import sql_type_text
+from tablewright.functions.columns import quoted, sql_type_text
 
 
 def rename_columns(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
@@ -102,7 +102,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """
     parts = []
     for pos, field in enumerate(df.schema.fields, start=1):
-        c = F.col(field.name)
+        c = F.col(quoted(field.name))
         per_value = df.select(c.alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_value.agg(
@@ -129,7 +129,7 @@ def multiset_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     and ``copies`` (the difference).  NULLs compare equal, lists and structs by
     whole value.  One signed aggregation over both inputs; no join.
     """
-    cols = left.columns
+    cols = [quoted(c) for c in left.columns]
     signed = left.select(*cols, F.lit(1).alias("_sign")).unionByName(
         right.select(*cols, F.lit(-1).alias("_sign"))
     )

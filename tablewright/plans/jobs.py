@@ -9,6 +9,7 @@ refuse managed, partitioned, bucketed and non-Parquet tables.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import prefix_label
+from tablewright.functions.columns import prefix_label, quoted
 from tablewright.operators import changes as ch
 from tablewright.operators import ranges
 from tablewright.operators.merge import merge_update
@@ -259,13 +260,17 @@ def apply_delete_requests(
 
 
 def accepted_type(text: str | None) -> str | None:
-    """The DDL text of a column type Spark accepts, or None."""
+    """The DDL text of a column type that a stored table can hold, or None.
+
+    The text must be a type by itself: ``BIG INT`` alone would pass as a field ``BIG``.
+    """
     if text is None or not text.strip():
         return None
     try:
-        return T.DataType.fromDDL(text).simpleString()
+        ddl = T.DataType.fromDDL(f"array<{text}>").elementType.simpleString()
     except Exception:
         return None
+    return None if re.search(r"\b(interval|void)\b", ddl) else ddl
 
 
 def column_request_decisions(requests: DataFrame, existing: list[str], table_label: str) -> DataFrame:
@@ -283,13 +288,13 @@ def column_request_decisions(requests: DataFrame, existing: list[str], table_lab
     )
     existing_df = spark.createDataFrame([(c.lower(),) for c in existing], "lname string")
     base = (
-        requests.join(F.broadcast(type_map), "column_type", "left")
-        .join(F.broadcast(existing_df), F.lower(F.col("column_name")) == F.col("lname"), "left")
+        requests.join(type_map, "column_type", "left")
+        .join(existing_df, F.lower(F.col("column_name")) == F.col("lname"), "left")
         .withColumn(
             "reason",
             F.when(F.lower(F.col("table_name")) != F.lit(table_label.lower()), F.lit("other table"))
             .when(F.col("column_name") == "", F.lit("empty name"))
-            .when(F.col("column_name").rlike(r"\s"), F.lit("white space in name"))
+            .when(F.col("column_name").rlike(r"(?U)\s"), F.lit("white space in name"))
             .when(F.col("ddl").isNull(), F.lit("unknown type"))
             .when(F.col("lname").isNotNull(), F.lit("column exists")),
         )
@@ -381,7 +386,7 @@ def upsert_records(target: DataFrame, winners: DataFrame) -> DataFrame:
     types = dict(target.dtypes)
     replaced = joined.select(
         *(
-            (F.when(hit, F.col(f"_w.{c}")).otherwise(target[c]).cast(types[c]) if c in values else target[c]).alias(c)
+            (F.when(hit, F.col(f"_w.{c}")).otherwise(target[c]).cast(types[c]) if c in values else target[quoted(c)]).alias(c)
             for c in target.columns
         )
     )

@@ -120,7 +120,7 @@ def add_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level column count of landing_rows, read from its schema."""
-    return transforms.column_count_frame(inputs.landing_rows(spark, folder))
+    return transforms.column_count_frame(inputs.read_input(spark, folder, "landing_rows"))
 
 
 # -- change-set reports ---------------------------------------------------------
@@ -192,7 +192,7 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids with at least 1% of the distinct valid changes, with estimated counts."""
+    """Ids with at least 1% of the distinct valid changes, with their counts."""
     rows = ch.distinct_changes(ch.valid_changes(inputs.person_changes(spark, folder)))
     return sketches.heavy_hitters(rows, "id", support=0.01)
 

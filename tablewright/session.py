@@ -44,9 +44,14 @@ def unique_name(prefix: str) -> str:
 
 
 def job_session(app_name: str) -> SparkSession:
-    """Session for a submitted job: adaptive execution with skew splitting on."""
+    """Session for a submitted job: adaptive execution with skew splitting on.
+
+    Tables are kept in the cluster's persistent catalog, so that a later job finds
+    what this one stored.
+    """
     return (
         SparkSession.builder.appName(app_name)
+        .enableHiveSupport()
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,23 +163,28 @@ class TableStore:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{base}/{name.database}.{name.table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def create_or_replace(self, df: DataFrame, name: TableName) -> None:
+    def create_or_replace(
+        self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None
+    ) -> None:
         """Store ``df`` under ``name``, replacing rows and schema of any table there.
 
         Never appends.  The write happens before the catalog changes, so a
-        failing ``df`` leaves the old table readable.
+        failing ``df`` leaves the old table readable.  ``before_pointing`` is
+        given the new folder once it is written and before the name points at it.
         """
         if self.exists(name):
             self.check_mutable(name)
         path = self._new_version_dir(name)
         df.write.mode("errorifexists").parquet(path)
+        if before_pointing:
+            before_pointing(path)
         self._point(name, path, df.schema)
 
-    def rewrite(self, df: DataFrame, name: TableName) -> None:
+    def rewrite(self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None) -> None:
         """Replace the rows of an existing table with ``df`` (staged write)."""
         if not self.exists(name):
             raise ValueError(f"{name} does not exist")
-        self.create_or_replace(df, name)
+        self.create_or_replace(df, name, before_pointing)
 
     def _point(self, name: TableName, path: str, schema: T.StructType) -> None:
         catalog = self.spark.catalog
@@ -236,7 +242,7 @@ class TableStore:
         self.check_mutable(name)
         if name not in self._append_paths:
             self._append_paths[name] = self.location(name)
-        df.select(*self.read(name).columns).write.mode("append").parquet(self._append_paths[name])
+        df.select(*(_quote(c) for c in self.read(name).columns)).write.mode("append").parquet(self._append_paths[name])
         self.spark.catalog.refreshTable(name.quoted)
 
     # -- schema changes ----------------------------------------------------

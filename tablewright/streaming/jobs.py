@@ -32,6 +32,12 @@ from tablewright.sources.catalog import TableName, TableStore
 
 CHANGE_SCHEMA, REQUEST_SCHEMA, LANDING_SCHEMA = inputs.CHANGE_SCHEMA, inputs.REQUEST_SCHEMA, inputs.LANDING_SCHEMA
 
+# What ``changes.invalid_changes`` and ``ranges.ignored_requests`` report.
+INVALID_CHANGE_SCHEMA = T.StructType(
+    [f for f in CHANGE_SCHEMA.fields if f.name in ("change_id", "batch_id", "id", "op")] + [T.StructField("reason", T.StringType())]
+)
+IGNORED_REQUEST_SCHEMA = T.StructType(REQUEST_SCHEMA.fields + [T.StructField("status", T.StringType())])
+
 
 class _StatePartitions:
     """Start a query with ``n`` state partitions, leaving the session's setting as it was.
@@ -250,8 +256,15 @@ class ChangeApplier:
     rows of those ids with their merged winners applied.  The result does not
     depend on arrival order or micro-batch boundaries, and a replayed
     micro-batch changes nothing.  Invalid change rows are quarantined.
+
+    Another job may rewrite the table or add columns in between.  Then the
+    table as it stands becomes the new base and the state starts anew, so what that
+    job removed stays removed.  The base table's properties name the version folders
+    written here, each noted before the table points at it.
     """
 
+    OWN_VERSIONS = "tablewright.stream.versions"
+
     def __init__(self, store: TableStore, table: TableName, base: TableName, state: TableName, quarantine: EpochSink):
         self.store = store
         self.table = table
@@ -264,14 +277,37 @@ class ChangeApplier:
         """Snapshot the table's current folder as the base (no copy); reuse it on restart."""
         base = TableName.of(table.catalog, table.database, table.table + "_stream_base")
         state = TableName.of(table.catalog, table.database, table.table + "_stream_state")
+        applier = cls(store, table, base, state, quarantine)
         if not store.exists(base):
-            store.spark.catalog.createTable(
-                base.quoted, path=store.location(table), source="parquet", schema=store.read(table).schema
-            )
-        return cls(store, table, base, state, quarantine)
+            applier._take_base()
+        return applier
+
+    def _version(self) -> str:
+        return self.store.location(self.table).rstrip("/").rsplit("/", 1)[-1]
+
+    def _note_versions(self, *versions: str) -> None:
+        self.store.spark.sql(f"ALTER TABLE {self.base.quoted} SET TBLPROPERTIES ('{self.OWN_VERSIONS}' = '{' '.join(versions)}')")
+
+    def _take_base(self) -> None:
+        """Make the table's current version the base and forget earlier changes."""
+        for name in (self.state, self.base):
+            self.store.spark.sql(f"DROP TABLE IF EXISTS {name.quoted}")
+        self.store.spark.catalog.createTable(
+            self.base.quoted, path=self.store.location(self.table), source="parquet", schema=self.store.read(self.table).schema
+        )
+        self._note_versions(self._version())
+
+    def _follow_other_jobs(self) -> None:
+        properties = {r.key: r.value for r in self.store.spark.sql(f"SHOW TBLPROPERTIES {self.base.quoted}").collect()}
+        own = properties.get(self.OWN_VERSIONS, "").split()
+        if self._version() not in own or self.store.read(self.table).columns != self.store.read(self.base).columns:
+            self._take_base()
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.quarantine.write(ch.invalid_changes(batch), epoch_id)
+        if ch.valid_changes(batch).isEmpty():
+            return
+        self._follow_other_jobs()
         fresh = ch.winner_state(batch)
         merged = ch.merge_winner_states(self.store.read(self.state), fresh) if self.store.exists(self.state) else fresh
         self.store.create_or_replace(merged, self.state)
@@ -281,7 +317,10 @@ class ChangeApplier:
         current = self.store.read(self.table)
         kept = current.join(touched, "id", "left_anti")
         changed = ch.apply_winners(base_rows, ch.winners_from_state(state))
-        self.store.rewrite(kept.unionByName(changed), self.table)
+        before = self._version()
+        self.store.rewrite(
+            kept.unionByName(changed), self.table, lambda path: self._note_versions(before, path.rsplit("/", 1)[-1])
+        )
 
 
 def start_apply_changes(changes: DataFrame, applier: ChangeApplier, checkpoint: str) -> StreamingQuery:
@@ -305,7 +344,8 @@ class RequestDeleter:
 
     def __call__(self, requests: DataFrame, epoch_id: int) -> None:
         self.ignored.write(ranges.ignored_requests(requests), epoch_id)
-        self.store.rewrite(ranges.delete_in_ranges(self.store.read(self.table), requests), self.table)
+        if not ranges.applicable_ranges(requests).isEmpty():
+            self.store.rewrite(ranges.delete_in_ranges(self.store.read(self.table), requests), self.table)
 
 
 def start_delete_requests(requests: DataFrame, deleter: RequestDeleter, checkpoint: str) -> StreamingQuery:

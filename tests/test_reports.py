@@ -24,17 +24,12 @@ def _distinct_valid(spark, folder):
     return pdf[pdf["id"].notna() & op.isin(["update", "upsert", "insert", "delete"])]
 
 
-def test_heavy_ids_meet_their_bounds(spark, folder):
+def test_heavy_ids_are_exact(spark, folder):
     valid = _distinct_valid(spark, folder)
     n = len(valid)
     exact = valid["id"].astype("int64").value_counts()
     got = {r.id: r.est_rows for r in workload.approx_heavy_ids(spark, folder).collect()}
-    for i, c in exact.items():
-        if c >= 0.01 * n:
-            assert i in got
-    for i, est in got.items():
-        assert exact.get(i, 0) >= 0.005 * n
-        assert abs(est - exact.get(i, 0)) <= 0.001 * n
+    assert got == {i: c for i, c in exact.items() if c >= 0.01 * n}
 
 
 def test_heavy_hitters_on_skewed_input(spark):
@@ -42,9 +37,8 @@ def test_heavy_hitters_on_skewed_input(spark):
         F.when(F.col("id") % 3 == 0, F.lit(42)).when(F.col("id") % 50 == 1, F.lit(7)).otherwise(F.col("id")).alias("k")
     ).repartition(7)
     got = {r.k: r.est_rows for r in sketches.heavy_hitters(df, "k", 0.01).collect()}
-    n42, n7 = 200_000 // 3 + 1, len([i for i in range(200_000) if i % 3 != 0 and i % 50 == 1])
-    assert set(got) == {42, 7}
-    assert abs(got[42] - n42) <= 100 and abs(got[7] - n7) <= 100
+    n42, n7 = 200_000 // 3 + 1, len([i for i in range(200_000) if i % 3 != 0 and (i % 50 == 1 or i == 7)])
+    assert got == {42: n42, 7: n7}
 
 
 def test_distinct_ids_per_batch_within_five_percent(spark, folder):
@@ -152,3 +146,22 @@ def test_quarantine_reasons_name_the_first_fault(spark, folder):
 def test_invalid_changes_are_distinct_rows(spark, folder):
     out = ch.invalid_changes(inputs.person_changes(spark, folder))
     assert out.count() == out.select("change_id").distinct().count()
+
+
+def test_column_count_follows_the_stored_schema(spark, data_dir, tmp_path):
+    lines = inputs.read_input(spark, os.path.join(data_dir, "sf0.001"), "landing_rows")
+    lines.withColumn("partner", F.lit("x")).write.parquet(f"{tmp_path}/landing_rows.parquet")
+    assert workload.count_columns(spark, str(tmp_path)).first().column_count == 5
+
+
+def test_column_types_that_a_table_can_hold():
+    given = ["BIGINT", "decimal(10,2)", "array<string>", "struct<a:int>", "BIG INT", "INTERVAL", "void", "nonsense", " ", None]
+    assert [jobs.accepted_type(t) for t in given] == ["bigint", "decimal(10,2)", "array<string>", "struct<a:int>"] + [None] * 6
+
+
+def test_names_with_odd_white_space_are_rejected(spark):
+    requests = spark.createDataFrame(
+        [(1, "t", "no\u00a0break", "INT"), (2, "t", "geo.lat", "DOUBLE")], "request_id long, table_name string, column_name string, column_type string"
+    )
+    decided = jobs.column_request_decisions(requests, ["id"], "t").collect()
+    assert {r.request_id: r.accepted for r in decided} == {1: False, 2: True}

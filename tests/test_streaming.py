@@ -3,6 +3,9 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
+from tablewright.plans import jobs
 from tablewright.session import unique_name
 from tablewright.sources.catalog import TableName, TableStore
 from tablewright.streaming import jobs as sj
@@ -78,7 +81,7 @@ def test_change_applier_is_order_free_and_replay_safe(spark):
     store.create_or_replace(people, table)
     newer = _changes(spark, [(11, 1, "update", "new", None, _h(5)), (12, 2, "delete", None, None, _h(5))])
     older = _changes(spark, [(10, 1, "update", "old", 15, _h(1)), (13, 3, "insert", "c", 33, _h(2)), (14, None, "update", "x", 1, _h(1))])
-    quarantine = sj.EpochSink(f"{store.root}/q", sj.CHANGE_SCHEMA)
+    quarantine = sj.EpochSink(f"{store.root}/q", sj.INVALID_CHANGE_SCHEMA)
     applier = sj.ChangeApplier.create(store, table, quarantine)
     applier(newer, 0)
     applier(older, 1)
@@ -93,8 +96,22 @@ def test_request_deleter_is_replay_safe(spark):
     table = TableName.of("spark_catalog", "default", unique_name("people"))
     store.create_or_replace(spark.range(10).selectExpr("id", "CAST(id AS STRING) AS name"), table)
     reqs = spark.createDataFrame([(1, 0, 2, 4, T0, None), (2, 0, 9, 3, T0, None)], sj.REQUEST_SCHEMA)
-    deleter = sj.RequestDeleter(store, table, sj.EpochSink(f"{store.root}/ignored", sj.REQUEST_SCHEMA))
+    deleter = sj.RequestDeleter(store, table, sj.EpochSink(f"{store.root}/ignored", sj.IGNORED_REQUEST_SCHEMA))
     deleter(reqs, 0)
     deleter(reqs, 0)
     assert sorted(r.id for r in store.read(table).collect()) == [0, 1, 5, 6, 7, 8, 9]
     assert [r.request_id for r in deleter.ignored.rows(spark).collect()] == [2]
+
+
+def test_change_applier_respects_other_jobs(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tw-shared-"))
+    table = TableName.of("spark_catalog", "default", unique_name("people"))
+    people = spark.createDataFrame([(i, "n", i, T0) for i in range(4)], "id bigint, name string, age int, updated_at timestamp")
+    store.create_or_replace(people, table)
+    applier = sj.ChangeApplier.create(store, table, sj.EpochSink(f"{store.root}/q", sj.INVALID_CHANGE_SCHEMA))
+    applier(_changes(spark, [(1, 1, "update", "first", None, _h(1))]), 0)
+    jobs.delete_range(store, table, 2, 2)
+    store.add_columns(table, [("geo.lat", "double")])
+    store.rewrite(store.read(table).drop(F.col("`geo.lat`")).withColumn("geo.lat", F.lit(1.5)), table)
+    applier(_changes(spark, [(2, 2, "update", "back", None, _h(2)), (3, 3, "update", "third", None, _h(2))]), 1)
+    assert sorted(tuple(r)[:2] + (r["geo.lat"],) for r in store.read(table).collect()) == [(0, "n", 1.5), (1, "first", 1.5), (3, "third", 1.5)]
