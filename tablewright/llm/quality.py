@@ -76,8 +76,8 @@ def fit_thresholds_and_weights(
     ``rows``, ``columns`` and ``values`` hold the texts' features, ``grades`` one grade per text.
     Features of fewer than ``min_texts`` texts get no weight.
     """
-    use = np.bincount(columns, minlength=BUCKETS)[columns] >= min_texts
-    rows, columns, values = rows[use], columns[use], values[use]
+    common = np.bincount(columns, minlength=BUCKETS) >= min_texts
+    rows, columns, values = (x[common[columns]] for x in (rows, columns, values))
     top, size = int(grades.max(initial=1)), max(len(grades), 1)
     weights, weight_squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8)
     thresholds, threshold_squares = np.arange(top) - 1.0, np.full(top, 1e-8)
@@ -121,9 +121,9 @@ def train_quality(docs: DataFrame, ratings: DataFrame, sample: int = 8000, id_co
             yield pa.RecordBatch.from_arrays([batch[0], numbers, values], names=["grade", "numbers", "values"])
 
     table = texts.mapInArrow(features, "grade int, numbers array<int>, values array<float>").toArrow()
-    lengths = table["numbers"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    flat = [table[c].combine_chunks().flatten().to_numpy() for c in ("numbers", "values")]
-    return fit_thresholds_and_weights(np.repeat(np.arange(table.num_rows), lengths), *flat, table["grade"].to_numpy())
+    lengths = np.concatenate([np.empty(0, np.int32), *(c.value_lengths().to_numpy(zero_copy_only=False) for c in table["numbers"].chunks)])
+    flat = [np.concatenate([np.empty(0, kind), *(c.flatten().to_numpy() for c in table[name].chunks)]) for name, kind in (("numbers", np.int32), ("values", np.float32))]
+    return fit_thresholds_and_weights(np.repeat(np.arange(table.num_rows, dtype=np.int32), lengths), *flat, table["grade"].to_numpy())
 
 
 def rate_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
