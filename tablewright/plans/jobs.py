@@ -256,6 +256,57 @@ def apply_delete_requests(
     return store.read(table)
 
 
+# -- repairs and erasure --------------------------------------------------------
+
+# Which of the rows that share an id is newest; on equal times the greatest row.
+NEWEST_FIRST_BY = ("updated_at", "name", "age", "balance", "note", "tags", "address")
+
+
+def repair_repeated_ids(store: TableStore, table: TableName, removed: TableName | None = None) -> DataFrame:
+    """Leave one row per id, the newest, and write the others to ``removed`` when given.
+
+    Rows without an id all stay.  Only rows with a repeated id are compared and moved.
+    """
+    store.check_mutable(table)
+    current = store.read(table)
+    repeated = current.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    rows = store.stage(current.join(repeated, "id", "left_semi"), "repeated_ids")
+    newest = F.max_by(F.struct(*map(quoted, current.columns)), F.struct(*NEWEST_FIRST_BY)).alias("row")
+    kept = store.stage(rows.groupBy("id").agg(newest).select("row.*"), "newest_rows")
+    if removed is not None:
+        store.create_or_replace(rows.exceptAll(kept), removed)
+    store.rewrite(current.join(kept.select("id"), "id", "left_anti").select(*map(quoted, current.columns)).unionByName(kept), table)
+    return store.read(table)
+
+
+def erase_persons(
+    store: TableStore, people: TableName, changes: TableName, lines: TableName, requests: DataFrame, review: TableName | None = None
+) -> DataFrame:
+    """Remove the persons of all erasure requests from the table, its change set and its landing lines.
+
+    Returns, per table, the rows removed and left.  Landing lines that are no JSON object may
+    name a person all the same; they stay and are written to ``review`` when given.
+    """
+    for table in (people, changes, lines):
+        store.check_mutable(table)
+    requests = requests.where(F.col("reason") == "erasure_request")
+    landed = store.stage(landing.with_person_id(store.read(lines)), "landing_ids")
+    if review is not None:
+        store.create_or_replace(landed.where("not is_object").drop("person_id", "is_object"), review)
+    report = []
+    for label, table, rows, id_col in (
+        ("people", people, store.read(people), "id"),
+        ("person_changes", changes, store.read(changes), "id"),
+        ("landing_rows", lines, landed, "person_id"),
+    ):
+        before = rows.count()
+        kept = ranges.delete_in_ranges(rows, requests, id_col=id_col)
+        store.rewrite(kept.select(*map(quoted, store.read(table).columns)), table)
+        left = store.read(table).count()
+        report.append((label, before - left, left))
+    return store.spark.createDataFrame(report, "table_name string, removed_rows long, remaining_rows long")
+
+
 # -- schema requests ----------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
-from tablewright.operators import quality, ranges, sketches, transforms
+from tablewright.operators import history, quality, ranges, sketches, transforms
 from tablewright.plans import jobs
 from tablewright.plans.commit_log import CommitLog, commit_log_status as log_status
 from tablewright.session import run_dir, unique_name
@@ -164,6 +164,16 @@ def top_changed_ids(spark: SparkSession, folder: str) -> DataFrame:
     return ch.top_changed_ids(inputs.person_changes(spark, folder), 10)
 
 
+def change_history_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    return history.change_history_per_id(inputs.person_changes(spark, folder))
+
+
+def person_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which name and age each person had from when to when."""
+    store, name = _stored(spark, history.person_history(inputs.person_changes(spark, folder)), "person_history")
+    return store.read(name)
+
+
 def change_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ch.change_effect_summary(inputs.people(spark, folder), inputs.person_changes(spark, folder))
 
@@ -260,6 +270,15 @@ def landing_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.landing_file_summary(inputs.landing_rows(spark, folder))
 
 
+def landing_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file, the lag between its valid records' last update and their arrival."""
+    lines = inputs.landing_rows(spark, folder)
+    times = landing.valid_parsed(lines, ["file_name", "received_at", "updated_at"])
+    lag = F.unix_micros("received_at") - F.unix_micros("updated_at")
+    lags = _store(spark, "landing_freshness").stage(times.select("file_name", lag.alias("lag")), "lags")
+    return history.lag_summary(lines, lags)
+
+
 def delete_request_check(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.delete_request_check(inputs.people(spark, folder), inputs.delete_requests(spark, folder))
 
@@ -340,6 +359,21 @@ def apply_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Store people and leave one row per id, the newest."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    return jobs.repair_repeated_ids(store, name, removed=_new_name("removed_people"))
+
+
+def erase_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Store people, changes and landing lines, then carry out the erasure requests in all three."""
+    store, people = _stored(spark, inputs.people(spark, folder), "people")
+    changes, lines = _new_name("person_changes"), _new_name("landing_rows")
+    store.create_or_replace(inputs.person_changes(spark, folder), changes)
+    store.create_or_replace(inputs.landing_rows(spark, folder), lines)
+    return jobs.erase_persons(store, people, changes, lines, inputs.delete_requests(spark, folder), review=_new_name("landing_review"))
+
+
 def apply_column_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Store people, then accept or reject each column request against it."""
     store, name = _stored(spark, inputs.people(spark, folder), "people")
