@@ -65,19 +65,25 @@ class CommitLog:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.store.read(self.log_table)
 
-    def committed_batches(self, operation: str = "merge") -> DataFrame:
-        """Distinct batch_id with a committed ``operation`` for this table (name case ignored)."""
-        log = self.read()
-        return (
-            log.where(
-                (F.lower(F.col("table_name")) == self.table_label.lower())
-                & (F.col("operation") == operation)
-                & (F.col("status") == "committed")
-            )
-            .select("batch_id")
-            .distinct()
+    def _entries(self, operation: str, status: str) -> DataFrame:
+        """This table's log rows (name case ignored) of one operation and status."""
+        return self.read().where(
+            (F.lower(F.col("table_name")) == self.table_label.lower())
+            & (F.col("operation") == operation)
+            & (F.col("status") == status)
         )
 
+    def committed_batches(self, operation: str = "merge") -> DataFrame:
+        """Distinct batch_id with a committed ``operation`` for this table."""
+        return self._entries(operation, "committed").select("batch_id").distinct()
+
+    def unlogged_batches(self, run: int, operation: str = "merge") -> list[int]:
+        """Batches started by the run whose first commit id is ``run`` and not logged as committed."""
+        started = self._entries(operation, "started")
+        start = started.where(F.col("commit_id") == run).select("started_at")
+        rows = started.join(start, "started_at", "left_semi").join(self.committed_batches(operation), "batch_id", "left_anti")
+        return sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
+
     def record(
         self,
         batch_ids: list[int],
@@ -85,15 +91,15 @@ class CommitLog:
         status: str,
         started_at: dt.datetime | None = None,
         rows_written: int | None = None,
-    ) -> None:
-        """Append one log row per batch with the given status.
+    ) -> int | None:
+        """Append one log row per batch with the given status; return the first one's commit id.
 
         Commit ids come from the clock in microseconds, so appending never
         has to read the log first; they grow with time and stay clear of
         small hand-assigned ids.
         """
         if not batch_ids:
-            return
+            return None
         now = dt.datetime.now(dt.timezone.utc)
         first = int(now.timestamp() * 1_000_000)
         finished = None if status == "started" else now
@@ -102,3 +108,4 @@ class CommitLog:
             for i, b in enumerate(batch_ids)
         ]
         self.store.append(self.spark.createDataFrame(rows, LOG_SCHEMA), self.log_table)
+        return first

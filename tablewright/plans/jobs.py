@@ -121,14 +121,14 @@ def apply_change_batches(
     return store.read(table)
 
 
-def _apply_staged(store: TableStore, table: TableName, changes: DataFrame) -> None:
+def _apply_staged(store: TableStore, table: TableName, changes: DataFrame, run: int | None = None) -> None:
     """Rewrite ``table`` with ``changes`` applied, computing the per-id winners once.
 
     The winners feed both the update join and the insert check; staging them
     keeps the change set to one scan and one shuffle.
     """
     winners = store.stage(ch.change_winners(changes), "winners")
-    store.rewrite(ch.apply_winners(store.read(table), winners), table)
+    store.rewrite(ch.apply_winners(store.read(table), winners), table, run=run)
 
 
 def resume_change_batches(
@@ -136,11 +136,14 @@ def resume_change_batches(
 ) -> DataFrame:
     """Apply the batches without a committed merge in ``log``, then log each as committed.
 
-    The table is written before the 'committed' rows are appended; applying a
-    change set is idempotent, so a run stopped in between and started again
-    gives the same table and neither skips nor repeats a batch's effect.
+    The table's new folder carries the run's id, so pointing the table at it is
+    what commits the run.  A run stopped before its 'committed' rows were appended
+    is logged first; its batches are not applied again among newer ones.
     """
     store.check_mutable(table)
+    stopped = store.current_run(table)
+    if stopped is not None and (unlogged := log.unlogged_batches(stopped, "merge")):
+        log.record(unlogged, "merge", "committed", rows_written=store.read(table).count())
     # At most one id per batch (one a day): small enough to filter with, and the
     # filter is pushed into the scan of the change set.
     done = sorted(r.batch_id for r in log.committed_batches("merge").collect())
@@ -149,8 +152,8 @@ def resume_change_batches(
     if not batch_ids:
         return store.read(table)
     started = dt.datetime.now(dt.timezone.utc)
-    log.record(batch_ids, "merge", "started", started_at=started)
-    _apply_staged(store, table, pending)
+    run = log.record(batch_ids, "merge", "started", started_at=started)
+    _apply_staged(store, table, pending, run)
     log.record(batch_ids, "merge", "committed", started_at=started, rows_written=store.read(table).count())
     return store.read(table)
 

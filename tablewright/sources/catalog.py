@@ -154,37 +154,47 @@ class TableStore:
         self._checked.add(name)
 
     # -- writing -----------------------------------------------------------
-    def _new_version_dir(self, name: TableName) -> str:
+    def _new_version_dir(self, name: TableName, run: int | None = None) -> str:
         base = self.root
         if base is None:
             if not self.exists(name):
                 raise ValueError(f"a root folder is needed to create {name}")
             base = self.location(name).rstrip("/").rsplit("/", 1)[0]
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{base}/{name.database}.{name.table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        suffix = "" if run is None else f"-run{run}"
+        return f"{base}/{name.database}.{name.table}/v-{stamp}-{uuid.uuid4().hex[:8]}{suffix}"
+
+    def current_run(self, name: TableName) -> int | None:
+        """The ``run`` given when the table's current version was written, if any."""
+        found = re.search(r"-run(\d+)/?$", self.location(name))
+        return int(found[1]) if found else None
 
     def create_or_replace(
-        self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None
+        self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None, run: int | None = None
     ) -> None:
         """Store ``df`` under ``name``, replacing rows and schema of any table there.
 
         Never appends.  The write happens before the catalog changes, so a
         failing ``df`` leaves the old table readable.  ``before_pointing`` is
         given the new folder once it is written and before the name points at it.
+        ``run`` becomes part of the folder's name, so that pointing at it also
+        records which run did.
         """
         if self.exists(name):
             self.check_mutable(name)
-        path = self._new_version_dir(name)
+        path = self._new_version_dir(name, run)
         df.write.mode("errorifexists").parquet(path)
         if before_pointing:
             before_pointing(path)
         self._point(name, path, df.schema)
 
-    def rewrite(self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None) -> None:
+    def rewrite(
+        self, df: DataFrame, name: TableName, before_pointing: Callable[[str], None] | None = None, run: int | None = None
+    ) -> None:
         """Replace the rows of an existing table with ``df`` (staged write)."""
         if not self.exists(name):
             raise ValueError(f"{name} does not exist")
-        self.create_or_replace(df, name, before_pointing)
+        self.create_or_replace(df, name, before_pointing, run)
 
     def _point(self, name: TableName, path: str, schema: T.StructType) -> None:
         catalog = self.spark.catalog

@@ -103,3 +103,24 @@ def test_a_run_stopped_mid_way_resumes_to_the_same_table(spark, setup):
     jobs.run_batches(store, table, [0, 1, 2], failing_step, log, "merge")
     assert calls == [0, 1, 1, 2]
     assert _rows(store.read(table)) == [(1, "a1", 11), (2, "b1", 21), (3, "c2", 31), (None, "n", 40)]
+
+
+def test_a_run_stopped_before_its_log_entry_is_not_applied_again(setup, monkeypatch):
+    store, table, changes, _, log = setup
+    early = changes.where("batch_id < 2")
+    record = log.record
+
+    def stop_at_commit(batch_ids, operation, status, **rest):
+        if status == "committed":
+            raise RuntimeError("stopped")
+        return record(batch_ids, operation, status, **rest)
+
+    monkeypatch.setattr(log, "record", stop_at_commit)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.resume_change_batches(store, table, early, log)
+    monkeypatch.undo()
+    # A late change to id 1: alone it wins over the table, among batch 0's changes it would lose.
+    late = store.spark.createDataFrame([(7, 3, 1, "update", "late", 12, T0 - dt.timedelta(days=9), "s")], CHANGE_DDL)
+    out = jobs.resume_change_batches(store, table, early.unionByName(late), log)
+    assert _rows(out) == [(1, "late", 12), (2, "b1", 21), (3, "c", 30), (None, "n", 40)]
+    assert sorted(r.batch_id for r in log.committed_batches("merge").collect()) == [0, 1, 3]
