@@ -37,15 +37,19 @@ class Buckets(dict):
 
 
 def text_features(text: str | None, buckets: Buckets) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket numbers and values: shares of the text's words, and how often words repeat."""
+    """Bucket numbers and values: how often each word stands in the text, and how often words repeat.
+
+    Counts are set against the root of the text's length, so that a few telling words still
+    weigh in a long text.
+    """
     words = Counter((text or "").split())
     total = sum(words.values())
     repeats = f"{min(int(np.log2(total + 1)), 12)} words, {int(8 * len(words) / max(total, 1))} eighths distinct"
     if not total:
         return np.array([zlib.crc32(repeats.encode()) % BUCKETS]), np.ones(1)
     numbers = np.array([buckets[word] for word in words]).ravel()
-    shares = np.repeat(np.fromiter(words.values(), float, len(words)), 3) / total
-    return np.append(numbers, zlib.crc32(repeats.encode()) % BUCKETS), np.append(np.sqrt(shares), 1.0)
+    counts = np.repeat(np.fromiter(words.values(), float, len(words)), 3)
+    return np.append(numbers, zlib.crc32(repeats.encode()) % BUCKETS), np.append(np.sqrt(counts / np.sqrt(total)) / 2, 1.0)
 
 
 @dataclass
