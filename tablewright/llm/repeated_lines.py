@@ -15,40 +15,45 @@ from tablewright.llm.tables import with_value, written
 
 STRETCHES = 5
 LEADING_WORDS = 4
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces; two characters count as a word.
+UNSPACED = r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]{1,2})"
 
 
 def line_shapes(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Per line of ``min_words`` or more: ``id``, ``text`` (hash of the whole text), ``line``, ``leaf``, ``shape``.
+    """Per line that is not blank: ``id``, ``text`` (hash of the whole text), ``line``, ``weight``, ``leaf``, ``shape``.
 
+    ``weight`` is the number of words, ``min_words`` at most.
     ``shape`` holds the hashes of the line's stretches.  A short line is one stretch, as a
     varying fifth of it would leave too little to recognise.
     """
     lines = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.posexplode(F.split(text_col, "\n")).alias("line", "content")
     )
-    words = F.split(F.regexp_replace(F.trim("content"), "[0-9]+", "0"), " ")
-    lines = lines.select("id", "text", "line", words.alias("words")).where(F.size("words") >= min_words)
+    spaced = F.trim(F.regexp_replace("content", UNSPACED, "$1 "))
+    words = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), " ")
+    lines = lines.where(F.col("content").rlike(r"\S")).select("id", "text", "line", words.alias("words"))
     ends = [F.floor(F.size("words") * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
     stretches = F.array(*(F.hash(F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
     whole = F.array(*(F.shiftright(half, 32).cast("int") for half in (F.xxhash64("words"), F.shiftleft(F.xxhash64("words"), 32))))
     shape = F.when(F.size("words") >= 2 * STRETCHES, stretches).otherwise(whole)
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
-    return lines.select("id", "text", "line", leaf.alias("leaf"), shape.alias("shape"))
+    weight = F.least(F.size("words"), F.lit(min_words))
+    return lines.select("id", "text", "line", weight.alias("weight"), leaf.alias("leaf"), shape.alias("shape"))
 
 
-def repeated_line_places(shapes: DataFrame, min_documents: int) -> DataFrame:
+def repeated_line_places(shapes: DataFrame, min_documents: int, min_words: int) -> DataFrame:
     """``id``, ``text`` and the numbers of its ``lines`` whose template stands in other documents first."""
     # Most leaves hold lines of one text only and go no further.
     shared = shapes.groupBy("leaf").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
     shapes = written(shapes.join(shared, "leaf", "left_semi"), "shared-line-shapes")
-    texts = shapes.groupBy("leaf", "shape", "text").agg(F.min("id").alias("id"))
-    kinds = texts.groupBy("leaf", "shape").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"))
+    texts = shapes.groupBy("leaf", "shape", "text").agg(F.min("id").alias("id"), F.min("weight").alias("weight"))
+    kinds = texts.groupBy("leaf", "shape").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"), F.min("weight").alias("weight"))
     top = kinds.groupBy("leaf").agg(F.max(F.struct("texts", "shape")).alias("top"), F.sum("texts").alias("in_leaf"))
     top = top.where(F.col("in_leaf") >= min_documents).select("leaf", "top.shape").withColumnRenamed("shape", "top")
     agreeing = F.aggregate(F.zip_with("shape", "top", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, one: n + F.coalesce(one, F.lit(0)))
     kinds = kinds.join(top, "leaf").withColumn("template", F.when(agreeing >= STRETCHES - 1, F.col("top")).otherwise(F.col("shape")))
-    templates = kinds.groupBy("leaf", "template").agg(F.sum("texts").alias("texts"), F.min("first").alias("first"))
-    recurring = templates.where(F.col("texts") >= min_documents).select("leaf", "template", F.col("first.text").alias("keeper"))
+    templates = kinds.groupBy("leaf", "template").agg(F.sum("texts").alias("texts"), F.min("first").alias("first"), F.min("weight").alias("weight"))
+    recurring = templates.where(F.col("texts") * F.col("weight") >= min_documents * min_words).select("leaf", "template", F.col("first.text").alias("keeper"))
     repeated = kinds.select("leaf", "shape", "template").join(recurring, ["leaf", "template"]).drop("template")
     places = shapes.join(repeated, ["leaf", "shape"]).where("text != keeper")
     return places.groupBy("id", "text").agg(F.collect_set("line").alias("lines"))
@@ -61,11 +66,12 @@ def drop_repeated_lines(
 
     The text with the smallest id keeps them, so no content leaves the corpus, and so do
     its exact copies, which count as one text.  Variants of a template in one text are
-    counted apart.  Lines of fewer than ``min_words`` words always stay.  Every row is
-    returned, with all its columns; a text may end up empty.  Null texts stay null,
+    counted apart.  Lines of fewer than ``min_words`` words stand in
+    several texts by chance and need as many times more of them as they are shorter.  Blank
+    lines stay.  Every row is returned, with all its columns; a text may end up empty.  Null texts stay null,
     rows with a null id count like others.
     """
-    places = repeated_line_places(written(line_shapes(docs, min_words, id_col, text_col), "line-shapes"), min_documents)
+    places = repeated_line_places(written(line_shapes(docs, min_words, id_col, text_col), "line-shapes"), min_documents, min_words)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("hash"))
     joined = rows.join(places, F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text")), "left")
 
