@@ -1,9 +1,9 @@
-"""Lines that repeat across documents, found by a fixed-depth tree of line templates.
+"""Lines that repeat across documents, word for word or as instances of a template.
 
-The path of a line in the tree is its number of words and its first words; digits count
-as variable.  The most frequent line of a leaf is the leaf's template, and lines
-that agree with it in four of five stretches of words are instances of it, so a
-field of any text may vary.  Other lines are templates of their own.
+A line is cut into stretches of words and filed, once for each stretch, under the hash of
+all the others.  So lines that differ in one stretch meet, whichever it is.  Words with
+digits always count as variable.  A line goes to the template that most texts hold; one
+without a template stands for itself.
 """
 
 from __future__ import annotations
@@ -14,64 +14,107 @@ from pyspark.sql import functions as F
 from tablewright.llm.tables import with_value, written
 
 STRETCHES = 5
-LEADING_WORDS = 4
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces; two characters count as a word.
 UNSPACED = r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]{1,2})"
+# Words with digits and words without letters.
+VARIABLE = r"(?<!\S)(?:[^\s\d]*+\d\S*|[^\s\p{L}]++(?!\S))"
 
 
-def line_shapes(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Per line that is not blank: ``id``, ``text`` (hash of the whole text), ``line``, ``weight``, ``leaf``, ``shape``.
+def _stretch(place: Column, words: Column, fixed: Column) -> Column:
+    return F.struct(F.xxhash64(place, words).alias("hash"), fixed.alias("fixed"))
 
-    ``weight`` is the number of words, ``min_words`` at most.
-    ``shape`` holds the hashes of the line's stretches.  A short line is one stretch, as a
-    varying fifth of it would leave too little to recognise.
+
+def _joined(stretches: Column) -> Column:
+    """The stretches as one, whose hash is the exclusive or of theirs."""
+    nothing = F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0).alias("fixed"))
+    return F.aggregate(stretches, nothing, lambda a, b: F.struct(a["hash"].bitwiseXOR(b["hash"]).alias("hash"), (a["fixed"] + b["fixed"]).alias("fixed")))
+
+
+def line_templates(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
+    """Per line that is not blank: ``id``, ``text`` (hash of the whole text), ``line``, ``kind`` (hash of the line), ``weight``, ``halves``.
+
+    ``weight`` is the number of words, ``min_words`` at most.  ``halves`` has the hash of each
+    half of the line and the templates that leave that half as it is: their ``key`` and how
+    many words they have ``fixed``.
+    A line without templates is its own half and key.
     """
     lines = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.posexplode(F.split(text_col, "\n")).alias("line", "content")
     )
+    lines = lines.where(F.col("content").rlike(r"\S")).withColumn("content", F.trim("content"))
     spaced = F.trim(F.regexp_replace("content", UNSPACED, "$1 "))
-    words = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), " ")
-    lines = lines.where(F.col("content").rlike(r"\S")).select("id", "text", "line", words.alias("words"))
-    ends = [F.floor(F.size("words") * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
-    stretches = F.array(*(F.hash(F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
-    whole = F.array(*(F.shiftright(half, 32).cast("int") for half in (F.xxhash64("words"), F.shiftleft(F.xxhash64("words"), 32))))
-    shape = F.when(F.size("words") >= 2 * STRETCHES, stretches).otherwise(whole)
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))
-    weight = F.least(F.size("words"), F.lit(min_words))
-    return lines.select("id", "text", "line", weight.alias("weight"), leaf.alias("leaf"), shape.alias("shape"))
-
-
-def repeated_line_places(shapes: DataFrame, min_documents: int, min_words: int) -> DataFrame:
-    """``id``, ``text`` and the numbers of its ``lines`` whose template stands in other documents first."""
-    # Most leaves hold lines of one text only and go no further.
-    shared = shapes.groupBy("leaf").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
-    shapes = written(shapes.join(shared, "leaf", "left_semi"), "shared-line-shapes")
-    texts = shapes.groupBy("leaf", "shape", "text").agg(F.min("id").alias("id"), F.min("weight").alias("weight"))
-    kinds = texts.groupBy("leaf", "shape").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"), F.min("weight").alias("weight"))
-    top = kinds.groupBy("leaf").agg(F.max(F.struct("texts", "shape")).alias("top"), F.sum("texts").alias("in_leaf"))
-    top = top.where(F.col("in_leaf") >= min_documents).select("leaf", "top.shape").withColumnRenamed("shape", "top")
-    agreeing = F.aggregate(F.zip_with("shape", "top", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, one: n + F.coalesce(one, F.lit(0)))
-    kinds = kinds.join(top, "leaf").withColumn("template", F.when(agreeing >= STRETCHES - 1, F.col("top")).otherwise(F.col("shape")))
-    templates = kinds.groupBy("leaf", "template").agg(F.sum("texts").alias("texts"), F.min("first").alias("first"), F.min("weight").alias("weight"))
-    recurring = templates.where(F.col("texts") * F.col("weight") >= min_documents * min_words).select("leaf", "template", F.col("first.text").alias("keeper"))
-    repeated = kinds.select("leaf", "shape", "template").join(recurring, ["leaf", "template"]).drop("template")
-    places = shapes.join(repeated, ["leaf", "shape"]).where("text != keeper")
+    lines = lines.select("id", "text", "line", F.xxhash64("content").alias("kind"), spaced.alias("spaced"))
+    # Most lines have no such words, which is quicker to see than to replace them.
+    varying = F.col("spaced").rlike("[0-9]") | F.concat(F.lit(" "), "spaced").rlike(r" \P{L}")
+    words = F.split(F.when(varying, F.regexp_replace("spaced", VARIABLE, "0")).otherwise(F.col("spaced")), " ")
+    lines = lines.select("id", "text", "line", "kind", words.alias("words"))
+    size = F.size("words")
+    ends = [F.floor(size * i / STRETCHES).cast("int") for i in range(STRETCHES + 1)]
+    parts = [F.slice("words", a + 1, b - a) for a, b in zip(ends, ends[1:])]
+    several = F.array(*(_stretch(F.lit(i), part, F.size(F.array_remove(part, "0"))) for i, part in enumerate(parts)))
+    single = F.transform("words", lambda word, i: _stretch(i, word, (word != "0").cast("int")))
+    lines = lines.select("id", "text", "line", "kind", size.alias("size"), F.when(size < 2 * STRETCHES, single).otherwise(several).alias("stretches"))
+    size, middle = F.col("size"), F.floor(F.size("stretches") / 2).cast("int")
+    lines = lines.withColumns({"whole": _joined(F.col("stretches")), "first": _joined(F.slice("stretches", 1, middle))})
+    # Taking a stretch out of the whole leaves the hash of all the others.
+    templates = F.transform("stretches", lambda s: F.struct(
+        F.col("whole.hash").bitwiseXOR(s["hash"]).alias("key"), (F.col("whole.fixed") - s["fixed"]).alias("fixed")
+    ))
+
+    def half(value: Column, changed: Column) -> Column:
+        return F.struct(value.alias("half"), F.filter(changed, lambda t: t["fixed"] > 0).alias("templates"))
+
+    lines = lines.withColumn("templates", templates)
+    halves = F.array(
+        half(F.col("first.hash"), F.slice("templates", middle + 1, F.size("templates"))),
+        half(F.col("first.hash").bitwiseXOR(F.col("whole.hash")), F.slice("templates", 1, middle)),
+    )
+    halves = F.when(size > 3, F.filter(halves, lambda h: F.size(h["templates"]) > 0))
+    itself = F.struct(F.col("kind").alias("half"), F.array(F.struct(F.col("kind").alias("key"), F.lit(0).alias("fixed"))).alias("templates"))
+    lines = lines.select("id", "text", "line", "kind", F.least(size, F.lit(min_words)).alias("weight"), halves.alias("halves"))
+    return lines.withColumn("halves", F.when(F.size("halves") > 0, F.col("halves")).otherwise(F.array(itself)))
+
+
+def repeated_line_places(lines: DataFrame, min_documents: int, min_words: int) -> DataFrame:
+    """``id``, ``text`` and the numbers of its ``lines`` that stand in other documents first."""
+    evidence = min_documents * min_words
+    # Most halves stand in one text only and go no further.
+    halves = lines.select("id", "text", "line", "kind", "weight", F.inline("halves"))
+    shared = halves.groupBy("half").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
+    filed = halves.join(shared, "half", "left_semi").select("id", "text", "line", "kind", "weight", F.inline("templates"))
+    filed = written(filed, "shared-lines")
+    held = filed.where("fixed > 0").groupBy("key", "text").agg(F.min("fixed").alias("fixed"))
+    held = held.groupBy("key").agg(F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
+    held = held.where(F.col("texts") >= min_documents)
+    best = filed.select("kind", "key").distinct().join(held, "key").groupBy("kind").agg(F.max(F.struct("texts", "key"))["key"].alias("template"))
+    kinds = filed.groupBy("kind", "text").agg(F.min("id").alias("id"), F.min("weight").alias("weight"))
+    kinds = kinds.groupBy("kind").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"), F.min("weight").alias("weight"))
+    recurring = (F.col("texts") >= min_documents) & (F.col("texts") * F.col("weight") >= evidence)
+    kinds = kinds.join(best, "kind", "left").where(F.col("template").isNotNull() | recurring)
+    kinds = written(kinds.select("kind", "first", F.coalesce("template", "kind").alias("template")), "repeated-lines")
+    keepers = kinds.groupBy("template").agg(F.min("first")["text"].alias("keeper"))
+    repeated = kinds.join(keepers, "template").select("kind", "keeper")
+    places = filed.select("id", "text", "line", "kind").join(repeated, "kind").where("text != keeper")
     return places.groupBy("id", "text").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(
     docs: DataFrame, min_documents: int = 2, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without the lines whose template recurs in ``min_documents`` or more different texts.
+    """``docs`` without the lines that recur in ``min_documents`` or more different texts.
 
     The text with the smallest id keeps them, so no content leaves the corpus, and so do
-    its exact copies, which count as one text.  Variants of a template in one text are
-    counted apart.  Lines of fewer than ``min_words`` words stand in
-    several texts by chance and need as many times more of them as they are shorter.  Blank
-    lines stay.  Every row is returned, with all its columns; a text may end up empty.  Null texts stay null,
-    rows with a null id count like others.
+    its exact copies, which count as one text.  Lines of fewer than ``min_words`` words stand in
+    several texts by chance and need as many times more of them as they are shorter.
+
+    Lines that differ in numbers and one more stretch of words are instances of a
+    template.
+
+    Blank lines stay.  Every row is returned, with all its columns; a text may end up empty.
+    Null texts stay null, rows with a null id count like others.
     """
-    places = repeated_line_places(written(line_shapes(docs, min_words, id_col, text_col), "line-shapes"), min_documents, min_words)
+    lines = written(line_templates(docs, min_words, id_col, text_col), "line-templates")
+    places = repeated_line_places(lines, min_documents, min_words)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("hash"))
     joined = rows.join(places, F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text")), "left")
 
