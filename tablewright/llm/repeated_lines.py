@@ -18,6 +18,8 @@ STRETCHES = 5
 UNSPACED = r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]{1,2})"
 # Words with digits and words without letters.
 VARIABLE = r"(?<!\S)(?:[^\s\d]*+\d\S*|[^\s\p{L}]++(?!\S))"
+# How much better a template has to be attested than a line repeated word for word.
+TEMPLATE_EVIDENCE = 5
 
 
 def _stretch(place: Column, words: Column, fixed: Column) -> Column:
@@ -35,7 +37,7 @@ def line_templates(docs: DataFrame, min_words: int, id_col: str, text_col: str)
 
     ``weight`` is the number of words, ``min_words`` at most.  ``halves`` has the hash of each
     half of the line and the templates that leave that half as it is: their ``key`` and how
-    many words they have ``fixed``.
+    many words they have ``fixed``, which is more than two thirds of the line.
     A line without templates is its own half and key.
     """
     lines = docs.select(
@@ -62,7 +64,7 @@ def line_templates(docs: DataFrame, min_words: int, id_col: str, text_col: str)
     ))
 
     def half(value: Column, changed: Column) -> Column:
-        return F.struct(value.alias("half"), F.filter(changed, lambda t: t["fixed"] > 0).alias("templates"))
+        return F.struct(value.alias("half"), F.filter(changed, lambda t: t["fixed"] * 3 > size * 2).alias("templates"))
 
     lines = lines.withColumn("templates", templates)
     halves = F.array(
@@ -85,7 +87,7 @@ def repeated_line_places(lines: DataFrame, min_documents: int, min_words: int) -
     filed = written(filed, "shared-lines")
     held = filed.where("fixed > 0").groupBy("key", "text").agg(F.min("fixed").alias("fixed"))
     held = held.groupBy("key").agg(F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
-    held = held.where(F.col("texts") >= min_documents)
+    held = held.where((F.col("texts") > min_documents) & (F.col("texts") * F.col("fixed") >= TEMPLATE_EVIDENCE * evidence))
     best = filed.select("kind", "key").distinct().join(held, "key").groupBy("kind").agg(F.max(F.struct("texts", "key"))["key"].alias("template"))
     kinds = filed.groupBy("kind", "text").agg(F.min("id").alias("id"), F.min("weight").alias("weight"))
     kinds = kinds.groupBy("kind").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text")).alias("first"), F.min("weight").alias("weight"))
@@ -108,7 +110,8 @@ def drop_repeated_lines(
     several texts by chance and need as many times more of them as they are shorter.
 
     Lines that differ in numbers and one more stretch of words are instances of a
-    template.
+    template if the rest makes up more than two thirds of them.  What varies may be content,
+    so more texts have to hold a template, and the more the fewer words it has fixed.
 
     Blank lines stay.  Every row is returned, with all its columns; a text may end up empty.
     Null texts stay null, rows with a null id count like others.
