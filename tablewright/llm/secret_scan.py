@@ -20,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A long run of letters and digits, or what is assigned to a name that speaks of a credential.
+# The password in a URL, what is assigned to a name that speaks of a credential, or a long run of letters and digits.
 CANDIDATE = re.compile(
-    r"(?i:passw(?:or)?d|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*[\"']?(?P<value>[^\s\"']{8,})"
+    r"://[^\s/:@\"']*:(?P<url>[^\s/\"']+)@"
+    r"|(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*"
+    r"(?:(?P<quote>[\"'])(?P<quoted>[^\n]+?)(?P=quote)|[\"']?(?P<value>[^\s\"']+))"
     r"|(?<![A-Za-z0-9+/_.-])(?P<run>(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])[A-Za-z0-9+/_.-]{16,}=*)"
 )
 SECRET_WORDS = re.compile(r"(?i)passw|pwd|secret|token|key|credential|auth|login")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha|md5|hash|digest|checksum|revision|uuid|order|serial|isbn|file|version|build|example")
+IN_URL = re.compile(r"//[^\s/:@]*:$")
+ASSIGNED = re.compile(r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*[\"']?$")
 PATH = re.compile(r"/[^/]*/|\.[a-z]{2,4}$|^[a-z]+/")
 WORDS = frozenset(
     "access account admin archive article backup blue build change client cloud config data default demo dev document "
@@ -35,7 +39,7 @@ WORDS = frozenset(
     "sample secret server service session site source summer super system table team temp test text token update "
     "user value version video web welcome winter word work your".split()
 )
-FEATURES = 10
+FEATURES = 13
 
 
 def _kind(char: str) -> int:
@@ -58,19 +62,24 @@ def features(value: str, before: str) -> list[float]:
         float(bool(PATH.search(value))),
         float(bool(SECRET_WORDS.search(before))),
         float(bool(HARMLESS_WORDS.search(before))),
+        float(bool(ASSIGNED.search(before))),
+        float(bool(IN_URL.search(before))),
+        value.count(" ") / len(value),
     ]
 
 
 def candidates(text: str) -> Iterator[tuple[int, int, list[float]]]:
     """Start, end and features of every string that could be a credential."""
     for found in CANDIDATE.finditer(text):
-        start, end = found.span("value" if found["value"] else "run")
-        end = start + len(text[start:end].rstrip(".,;:!?)"))
+        kind = next(name for name in ("url", "quoted", "value", "run") if found[name])
+        start, end = found.span(kind)
+        if kind in ("value", "run"):
+            end = start + len(text[start:end].rstrip(".,;:!?)"))
         if end > start:
             yield start, end, features(text[start:end], text[max(start - 32, 0) : start])
 
 
-def labelled_findings(number: int = 3000, seed: int = 11) -> list[tuple[str, bool]]:
+def labelled_findings(number: int = 6000, seed: int = 11) -> list[tuple[str, bool]]:
     """Made-up lines of text with one finding each, and whether it is a credential.
 
     They follow the public formats of access keys and tokens, and of the things scanners
@@ -79,6 +88,7 @@ def labelled_findings(number: int = 3000, seed: int = 11) -> list[tuple[str, boo
     pick = random.Random(seed)
     chars = lambda alphabet, n: "".join(pick.choices(alphabet, k=n))
     word = lambda: pick.choice(sorted(WORDS))
+    made_up = lambda least, most: chars(string.ascii_lowercase, pick.randint(least, most))
     lower_hex, mixed, upper = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     secrets = [
         lambda: "AKIA" + chars(upper, 16),
@@ -86,14 +96,20 @@ def labelled_findings(number: int = 3000, seed: int = 11) -> list[tuple[str, boo
         lambda: chars(mixed + "+/", 40),
         lambda: f'{pick.choice(["token", "secret", "api_key", "auth_token"])} {pick.choice("=:")} "{chars(lower_hex, pick.choice([32, 40, 64]))}"',
         lambda: f'{pick.choice(["password", "passwd", "pwd"])}{pick.choice(["=", ": ", " = "])}{chars(pick.choice([lower_hex, mixed, mixed + "!$%#"]), pick.randint(8, 24))}',
+        lambda: f'{pick.choice(["password", "passwd", "pwd"])}{pick.choice(["=", ": ", " = "])}{made_up(1, 5)}{chars(string.digits, pick.randint(1, 3))}',
+        lambda: f'{pick.choice(["postgres", "mysql", "https", "amqp"])}://{word()}:{made_up(3, 8)}{chars(mixed, pick.randint(2, 9))}@{word()}/{word()}',
+        lambda: f'{pick.choice(["password", "passphrase", "secret"])}{pick.choice(["=", ": ", " = "])}"{" ".join(made_up(3, 8) for _ in range(pick.randint(3, 6)))}"',
     ]
     harmless = [
         lambda: f'{pick.choice(["commit", "sha256", "md5", "checksum:", "revision"])} {chars(lower_hex, pick.choice([32, 40, 64]))}',
         lambda: "-".join(chars(lower_hex, n) for n in (8, 4, 4, 4, 12)),
-        lambda: "/".join(word() for _ in range(pick.randint(3, 5))) + f"/{word()}{pick.randint(1, 999)}.{pick.choice(['html', 'png', 'py'])}",
+        lambda: "/".join(pick.choice([word(), made_up(3, 8)]) for _ in range(pick.randint(2, 5))) + f"/{word()}{pick.randint(1, 999)}.{pick.choice(['html', 'png', 'py'])}",
         lambda: f"{word()}-{word()}-{word()}-{pick.randint(1, 2030)}",
         lambda: f"{word()}_{word()}_{word()}_v{pick.randint(1, 99)}",
         lambda: f'password{pick.choice(["=", ": "])}{pick.choice(["your", "example", "default", "test"])}_{pick.choice(["password", "value", "token"])}',
+        lambda: f'{pick.choice(["password", "secret", "token"])}: {pick.choice([word(), made_up(1, 9)])}',
+        lambda: f'{pick.choice(["password", "secret", "token"])}{pick.choice(["=", ": "])}"{" ".join(word() for _ in range(pick.randint(1, 4)))}"',
+        lambda: f"https://{pick.choice(['user', 'name', 'login'])}:{pick.choice(['password', 'secret', 'token'])}@{word()}/{word()}",
         lambda: f"order {chars(string.ascii_uppercase, 3)}-{chars(string.digits, 14)}",
     ]
     lines = []
