@@ -6,10 +6,11 @@ Each function takes a session and the folder that holds ``documents``, ``embeddi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.bpe import encode_documents
+from tablewright.llm.collocations import collocations, frequent_phrases
 from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.neighbours import nearest_neighbours
 from tablewright.llm.packing import pack_documents
@@ -84,3 +85,11 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     rated = rate_documents(docs, quality_model(spark, folder)).drop("text")
     return rated.withColumn("selected", F.col("top_grade_probability") >= 0.5)
+
+
+def ranked_collocations(spark: SparkSession, folder: str, least: int = 30, most: int = 2000) -> DataFrame:
+    """Each language's ``most`` firmest phrases of two to four words among those found ``least`` times."""
+    phrases = collocations(frequent_phrases(read_table(spark, folder, "documents"), longest=4, least=least))
+    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = phrases.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
