@@ -6,17 +6,19 @@ Each function takes a session and the folder that holds ``documents``, ``embeddi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.bpe import encode_documents
 from tablewright.llm.collocations import collocations, frequent_phrases
+from tablewright.llm.license_scan import fixed_phrase, scan_licenses
 from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.neighbours import nearest_neighbours
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import QualityModel, rate_documents, train_quality
 from tablewright.llm.repeated_lines import drop_repeated_lines
 from tablewright.llm.secret_scan import labelled_findings, scan_secrets, train_forest
+from tablewright.llm.spelling import spelling_forms, word_counts
 from tablewright.llm.tables import read_table
 from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.url_rules import judge_urls
@@ -29,6 +31,11 @@ URL_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
+LICENSE_PHRASES = [
+    ("mit", "under the mit license"),
+    ("apache-2", "apache license version 2"),
+    ("cc-by-nc", "cc by nc"),
+]
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +100,24 @@ def ranked_collocations(spark: SparkSession, folder: str, least: int = 30, most:
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = phrases.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document names, and where the phrases of ``LICENSE_PHRASES`` stand in it."""
+    phrases = [fixed_phrase(label, text) for label, text in LICENSE_PHRASES]
+    fixed = F.filter("findings", lambda found: found["fixed"])
+
+    def labels(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(findings["label"])), ",")
+
+    return scan_licenses(read_table(spark, folder, "documents"), phrases).select(
+        "doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"),
+        F.array_min(fixed["word"]).alias("first_word"), F.array_max(fixed["word"]).alias("last_word"),
+        labels(fixed).alias("base_labels"), labels(F.col("findings")).alias("labels"),
+        F.coalesce(F.array_max("findings.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the documents, about one in 97 of which has lost a character."""
+    return spelling_forms(word_counts(read_table(spark, folder, "documents"), shortest=5, least=3, slip_every=97))
