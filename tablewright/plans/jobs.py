@@ -265,6 +265,12 @@ def apply_delete_requests(
 NEWEST_FIRST_BY = ("updated_at", "name", "age", "balance", "note", "tags", "address")
 
 
+def newest_rows(people: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per id, its newest, with ``columns``; rows without an id are left out."""
+    newest = F.max_by(F.struct(*map(quoted, columns)), F.struct(*NEWEST_FIRST_BY)).alias("row")
+    return people.where("id is not null").groupBy("id").agg(newest).select("row.*")
+
+
 def repair_repeated_ids(store: TableStore, table: TableName, removed: TableName | None = None) -> DataFrame:
     """Leave one row per id, the newest, and write the others to ``removed`` when given.
 
@@ -274,8 +280,7 @@ def repair_repeated_ids(store: TableStore, table: TableName, removed: TableName
     current = store.read(table)
     repeated = current.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
     rows = store.stage(current.join(repeated, "id", "left_semi"), "repeated_ids")
-    newest = F.max_by(F.struct(*map(quoted, current.columns)), F.struct(*NEWEST_FIRST_BY)).alias("row")
-    kept = store.stage(rows.groupBy("id").agg(newest).select("row.*"), "newest_rows")
+    kept = store.stage(newest_rows(rows, current.columns), "newest_rows")
     if removed is not None:
         store.create_or_replace(rows.exceptAll(kept), removed)
     store.rewrite(current.join(kept.select("id"), "id", "left_anti").select(*map(quoted, current.columns)).unionByName(kept), table)

@@ -174,6 +174,14 @@ def person_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(name)
 
 
+def person_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """For every delivered message, the name and age its person had in the table just before."""
+    people = jobs.newest_rows(inputs.people(spark, folder), ["id", "name", "age"])
+    # Written first, so that the join can split an id that most deliveries are about.
+    people = _store(spark, "person_at_delivery").stage(people, "people")
+    return history.person_at_delivery(inputs.change_deliveries(spark, folder), inputs.person_changes(spark, folder), people)
+
+
 def change_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ch.change_effect_summary(inputs.people(spark, folder), inputs.person_changes(spark, folder))
 

@@ -53,6 +53,11 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+# Schema of the arrival log of change messages.
+DELIVERY_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("change_id", T.LongType()), T.StructField("received_at", T.TimestampType())]
+)
+
 # Schema of a delete request.
 REQUEST_SCHEMA = T.StructType(
     [
@@ -89,6 +94,10 @@ def person_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "person_changes")
 
 
+def change_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "change_deliveries")
+
+
 def delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "delete_requests")
 

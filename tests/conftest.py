@@ -38,7 +38,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the workload tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in WORKLOAD_TABLES:
+    for name in (*WORKLOAD_TABLES, "change_deliveries"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
