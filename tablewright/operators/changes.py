@@ -13,6 +13,8 @@ reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -316,12 +318,12 @@ def latest_name_source(changes: DataFrame) -> DataFrame:
     return latest_per_id(rows, ["name"])
 
 
-def merge_latest_names(target: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_latest_names(target: DataFrame, changes: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Update-only merge of each row's name from the latest valid update or upsert for its id.
 
     The source is one row per id by construction, so it is not aggregated again.
     """
-    return merge_update(target, latest_name_source(changes), ["id"], {"name": "name"}, unique_source=True)
+    return merge_update(target, latest_name_source(changes), ["id"], {"name": "name"}, unique_source=True, stage=stage)
 
 
 def changed_rows_diff(target: DataFrame, winners: DataFrame) -> DataFrame:

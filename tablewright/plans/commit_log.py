@@ -84,6 +84,12 @@ class CommitLog:
         rows = started.join(start, "started_at", "left_semi").join(self.committed_batches(operation), "batch_id", "left_anti")
         return sorted(r.batch_id for r in rows.select("batch_id").distinct().collect())
 
+    def batch_of_run(self, run: int, operation: str) -> int | None:
+        """The batch that run ``run`` started, unless it is logged as committed."""
+        started = self._entries(operation, "started").where(F.col("commit_id") == run)
+        row = started.join(self.committed_batches(operation), "batch_id", "left_anti").first()
+        return row.batch_id if row else None
+
     def record(
         self,
         batch_ids: list[int],
@@ -92,7 +98,7 @@ class CommitLog:
         started_at: dt.datetime | None = None,
         rows_written: int | None = None,
     ) -> int | None:
-        """Append one log row per batch with the given status; return the first one's commit id.
+        """Append one log row per batch with the given status; return the first one's commit id, the others follow it.
 
         Commit ids come from the clock in microseconds, so appending never
         has to read the log first; they grow with time and stay clear of

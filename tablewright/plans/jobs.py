@@ -74,7 +74,8 @@ def update_range(store: TableStore, table: TableName, lo: int, hi: int, value: s
     store.check_mutable(table)
     current = store.read(table)
     src = project_literal(filter_between(current, "id", lo, hi), ["id"], {"name": value})
-    store.rewrite(merge_update(current, src, ["id"], {"name": "name"}), table)
+    merged = merge_update(current, src, ["id"], {"name": "name"}, stage=lambda rows: store.stage(rows, "merge_source"))
+    store.rewrite(merged, table)
 
 
 def delete_range(store: TableStore, table: TableName, lo: int, hi: int) -> int:
@@ -158,7 +159,7 @@ def resume_change_batches(
     return store.read(table)
 
 
-def _batch_ids(*frames: DataFrame) -> list[int]:
+def batch_ids_of(*frames: DataFrame) -> list[int]:
     ids = frames[0].select("batch_id")
     for f in frames[1:]:
         ids = ids.union(f.select("batch_id"))
@@ -221,10 +222,14 @@ def merge_batches_in_order(store: TableStore, table: TableName, changes: DataFra
     sources = stage_batch_sources(store, changes, f"{table.table}_sources")
 
     def step(current: DataFrame, b: int) -> DataFrame:
-        src = sources.where(F.col("batch_id") == b).drop("batch_id")
+        src = batch_source(sources, b)
         return ch.merge_batch_source(current, src, unique_source=True)
 
-    return run_batches(store, table, _batch_ids(changes), step, log, "merge")
+    return run_batches(store, table, batch_ids_of(changes), step, log, "merge")
+
+
+def batch_source(sources: DataFrame, batch_id: int) -> DataFrame:
+    return sources.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def daily_maintenance(
@@ -232,16 +237,16 @@ def daily_maintenance(
 ) -> DataFrame:
     """Per batch in order: merge that batch's updates, then apply that batch's delete requests."""
     sources = stage_batch_sources(store, changes, f"{table.table}_sources")
-    with_requests = set(_batch_ids(ranges.applicable_ranges(requests)))
+    with_requests = set(batch_ids_of(ranges.applicable_ranges(requests)))
 
     def step(current: DataFrame, b: int) -> DataFrame:
-        src = sources.where(F.col("batch_id") == b).drop("batch_id")
+        src = batch_source(sources, b)
         merged = ch.merge_batch_source(current, src, unique_source=True)
         if b not in with_requests:
             return merged
         return ranges.delete_in_ranges(merged, requests.where(F.col("batch_id") == b))
 
-    return run_batches(store, table, _batch_ids(changes, requests), step, log, "maintenance")
+    return run_batches(store, table, batch_ids_of(changes, requests), step, log, "maintenance")
 
 
 def apply_delete_requests(
@@ -294,6 +299,9 @@ def erase_persons(
 
     Returns, per table, the rows removed and left.  Landing lines that are no JSON object may
     name a person all the same; they stay and are written to ``review`` when given.
+
+    Superseded versions still hold the erased rows.  Those that ``store`` wrote are removed,
+    unless another name points at them; older ones have to be removed by whoever keeps them.
     """
     for table in (people, changes, lines):
         store.check_mutable(table)
@@ -312,6 +320,8 @@ def erase_persons(
         store.rewrite(kept.select(*map(quoted, store.read(table).columns)), table)
         left = store.read(table).count()
         report.append((label, before - left, left))
+        store.expire_versions(table, keep=1)
+    store.drop_staged("landing_ids")
     return store.spark.createDataFrame(report, "table_name string, removed_rows long, remaining_rows long")
 
 

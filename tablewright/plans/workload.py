@@ -10,12 +10,14 @@ what the job committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
 from tablewright.operators import history, quality, ranges, sketches, transforms
-from tablewright.plans import jobs
+from tablewright.plans import jobs, upkeep
 from tablewright.plans.commit_log import CommitLog, commit_log_status as log_status
 from tablewright.session import run_dir, unique_name
 from tablewright.sources import inputs, landing
@@ -34,6 +36,11 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, run_dir(spark, purpose))
 
 
+def _staging(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """Writes an intermediate result once and reads it back."""
+    return lambda rows: _store(spark, purpose).stage(rows, purpose)
+
+
 def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> tuple[TableStore, TableName]:
     """Store ``df`` as a new named table and return the store and the name."""
     store = _store(spark, purpose)
@@ -165,7 +172,7 @@ def top_changed_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_history_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    return history.change_history_per_id(inputs.person_changes(spark, folder))
+    return history.change_history_per_id(inputs.person_changes(spark, folder), _staging(spark, "change_history"))
 
 
 def person_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +194,7 @@ def change_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_latest_names(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.merge_latest_names(inputs.people(spark, folder), inputs.person_changes(spark, folder))
+    return ch.merge_latest_names(inputs.people(spark, folder), inputs.person_changes(spark, folder), _staging(spark, "merge_latest_names"))
 
 
 def table_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,6 +389,32 @@ def erase_persons(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.erase_persons(store, people, changes, lines, inputs.delete_requests(spark, folder), review=_new_name("landing_review"))
 
 
+def expire_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily maintenance, which makes a version per batch, and keep the newest five and the first, which has another name."""
+    changes, requests = inputs.person_changes(spark, folder), inputs.delete_requests(spark, folder)
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    spark.catalog.createTable(_new_name("people_before").quoted, path=store.location(name), source="parquet", schema=store.read(name).schema)
+    jobs.daily_maintenance(store, name, changes, requests, CommitLog(store, _new_name("maintenance_log"), PEOPLE_TABLE_LABEL))
+    batches = enumerate([None, *jobs.batch_ids_of(changes, requests)])
+    versions = upkeep.expire_table_versions(store, name, keep=5)
+    return spark.createDataFrame(list(batches), "version int, batch_id int").join(versions, "version").select("version", "batch_id", "total", "kept")
+
+
+def evolve_people_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store people, then add and fill a column for every text field that only landing lines have."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    return upkeep.add_landing_fields(store, name, inputs.landing_rows(spark, folder))
+
+
+def maintenance_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily maintenance and report each batch's counts next to the merge logged for it before."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    log = CommitLog(store, _new_name("maintenance_log"), PEOPLE_TABLE_LABEL)
+    changes, requests = inputs.person_changes(spark, folder), inputs.delete_requests(spark, folder)
+    counts = upkeep.maintain_with_counts(store, name, changes, requests, log, _new_name("maintenance_counts"))
+    return upkeep.with_logged_merge(counts, inputs.read_input(spark, folder, "table_commits"), PEOPLE_TABLE_LABEL)
+
+
 def apply_column_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Store people, then accept or reject each column request against it."""
     store, name = _stored(spark, inputs.people(spark, folder), "people")

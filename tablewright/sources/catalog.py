@@ -10,7 +10,8 @@ plain Parquet table, so every change that rewrites rows goes through one
    columns are unchanged, drop-and-create when the schema changes).
 
 A failed write therefore leaves the table readable as it was.  Superseded
-folders are kept: DataFrames built before the change keep reading them.
+folders are kept: DataFrames built before the change keep reading them, until
+``expire_versions`` is asked to remove them.
 Adding a column is a catalog change only and rewrites no data file.
 
 The catalog is the only record of state.  One writer per table is assumed;
@@ -19,6 +20,7 @@ there is no conflict detection between concurrent writers.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
 import uuid
@@ -113,6 +115,9 @@ class TableStore:
         self.root = root.rstrip("/") if root else None
         self._checked: set[TableName] = set()
         self._append_paths: dict[TableName, str] = {}
+        # Folders written by this object, the only ones it may remove.
+        self._versions: dict[TableName, list[tuple[str, float]]] = {}
+        self._stages: dict[str, list[str]] = {}
 
     # -- reading -----------------------------------------------------------
     def exists(self, name: TableName) -> bool:
@@ -183,6 +188,7 @@ class TableStore:
         if self.exists(name):
             self.check_mutable(name)
         path = self._new_version_dir(name, run)
+        self._versions.setdefault(name, []).append((path, time.time()))
         df.write.mode("errorifexists").parquet(path)
         if before_pointing:
             before_pointing(path)
@@ -238,6 +244,7 @@ class TableStore:
         """
         base = self.root or f"{shared_dir(self.spark)}/tablewright"
         path = f"{base}/_staged/{label}-{uuid.uuid4().hex[:8]}"
+        self._stages.setdefault(label, []).append(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -255,6 +262,93 @@ class TableStore:
         df.select(*(_quote(c) for c in self.read(name).columns)).write.mode("append").parquet(self._append_paths[name])
         self.spark.catalog.refreshTable(name.quoted)
 
+    def replace_partitioned(self, df: DataFrame, name: TableName, by: str, max_rows_per_file: int = 0) -> None:
+        """Store ``df`` partitioned by one column, in place of any external Parquet table of that name.
+
+        The new table is complete under another name before it takes the old one's place.
+        """
+        exists = self.exists(name)
+        info = self.details(name) if exists else {}
+        if exists and (info.get("Type", "").upper() != "EXTERNAL" or info.get("Provider", "").lower() != "parquet"):
+            raise UnsupportedTable(f"{name} is not an external Parquet table")
+        path = self._new_version_dir(name)
+        self._versions.setdefault(name, []).append((path, time.time()))
+        df.write.partitionBy(by).option("maxRecordsPerFile", max_rows_per_file).parquet(path)
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        new = TableName.of(name.catalog, name.database, f"{name.table}_{uuid.uuid4().hex[:8]}")
+        self._ensure_database(name)
+        self.sql(f"CREATE TABLE IDENTIFIER(:t) ({columns}) USING parquet PARTITIONED BY ({_quote(by)}) LOCATION '{path}'", new)
+        self.spark.catalog.recoverPartitions(new.quoted)
+        if exists:
+            self.sql("DROP TABLE IDENTIFIER(:t)", name)
+        self.spark.sql(f"ALTER TABLE {new.quoted} RENAME TO {_quote(name.database)}.{_quote(name.table)}")
+        self._checked.discard(name)
+        self._append_paths.pop(name, None)
+
+    def replace_parts(self, df: DataFrame, name: TableName, by: str, parts: dict[int, tuple[bool, bool]]) -> None:
+        """Give some partitions of a table new contents; the others stay as they are.
+
+        ``parts`` says for each one whether ``df`` has rows for it and whether the table has it.
+        """
+        path = self._new_version_dir(name)
+        df.write.partitionBy(by).parquet(path)
+        for part, (filled, there) in parts.items():
+            spec = f"PARTITION ({_quote(by)}={int(part)})"
+            if not filled:
+                change = f"DROP IF EXISTS {spec}"
+            else:
+                change = f"{spec} SET LOCATION '{path}/{by}={part}'" if there else f"ADD {spec} LOCATION '{path}/{by}={part}'"
+            self.sql(f"ALTER TABLE IDENTIFIER(:t) {change}", name)
+        self.spark.catalog.refreshTable(name.quoted)
+
+    # -- versions ----------------------------------------------------------
+    def versions(self, name: TableName) -> list[str]:
+        """Folders of the table's versions that this object wrote, oldest first, removed ones left out."""
+        return [path for path, _ in self._versions.get(name, [])]
+
+    def _file_system(self, path: str):
+        """The file system of a path, and the path in its full form."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        system = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return system, system.makeQualified(hadoop)
+
+    def _remove(self, path: str) -> None:
+        system, full = self._file_system(path)
+        system.delete(full, True)
+
+    def _folders_in_use(self) -> set[str]:
+        """Locations that any name in the session's catalog points at."""
+        found = set()
+        for database in self.spark.catalog.listDatabases():
+            for row in self.spark.sql(f"SHOW TABLE EXTENDED IN {_quote(database.name)} LIKE '*'").collect():
+                place = re.search(r"^Location: (.+)$", row.information, re.MULTILINE)
+                if place:
+                    found.add(str(self._file_system(place[1].strip())[1]))
+        return found
+
+    def expire_versions(self, name: TableName, keep: int = 5, min_age: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Delete superseded versions of a table and return their folders.
+
+        The newest ``keep`` stay, and so does every version younger than ``min_age`` or that any
+        name in the catalog points at.  Only folders written by this object are removed.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to stay")
+        written, in_use = self._versions.get(name, []), self._folders_in_use()
+        latest_start = time.time() - min_age.total_seconds()
+        gone = [
+            (path, at) for path, at in written[:-keep] if at <= latest_start and str(self._file_system(path)[1]) not in in_use
+        ]
+        for path, _ in gone:
+            self._remove(path)
+        self._versions[name] = [version for version in written if version not in gone]
+        return [path for path, _ in gone]
+
+    def drop_staged(self, label: str) -> None:
+        """Remove what ``stage`` wrote under ``label``; DataFrames that read it can't be used any more."""
+        for path in self._stages.pop(label, []):
+            self._remove(path)
+
     # -- schema changes ----------------------------------------------------
     def add_columns(self, name: TableName, columns: list[tuple[str, str]]) -> None:
         """Append nullable columns; existing rows read them as NULL.
