@@ -18,7 +18,7 @@ state is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,7 @@ from pyspark.storagelevel import StorageLevel
 from tablewright.functions.columns import is_late_change, is_valid_change
 from tablewright.operators import changes as ch
 from tablewright.operators import ranges
+from tablewright.operators.merge import merge_update
 from tablewright.sources import inputs, landing
 from tablewright.sources.catalog import TableName, TableStore
 
@@ -257,10 +258,11 @@ class ChangeApplier:
     depend on arrival order or micro-batch boundaries, and a replayed
     micro-batch changes nothing.  Invalid change rows are quarantined.
 
-    Another job may rewrite the table or add columns in between.  Then the
-    table as it stands becomes the new base and the state starts anew, so what that
-    job removed stays removed.  The base table's properties name the version folders
-    written here, each noted before the table points at it.
+    Another job may add columns in between, which the base then gets, too.  If it rewrote the
+    table, the table as it stands becomes the new base.  The changes applied so far are then
+    *settled*: they are not applied again, so what that job did stays, but a message that is
+    older than an id's settled change still comes too late.  The base table's properties
+    name the version folders written here, each noted before the table points at it.
     """
 
     OWN_VERSIONS = "tablewright.stream.versions"
@@ -270,6 +272,7 @@ class ChangeApplier:
         self.table = table
         self.base = base
         self.state = state
+        self.settled = TableName.of(state.catalog, state.database, state.table + "_settled")
         self.quarantine = quarantine
 
     @classmethod
@@ -289,7 +292,10 @@ class ChangeApplier:
         self.store.spark.sql(f"ALTER TABLE {self.base.quoted} SET TBLPROPERTIES ('{self.OWN_VERSIONS}' = '{' '.join(versions)}')")
 
     def _take_base(self) -> None:
-        """Make the table's current version the base and forget earlier changes."""
+        """Make the table's current version the base and settle earlier changes."""
+        known = [self.store.read(name) for name in (self.state, self.settled) if self.store.exists(name)]
+        if known:
+            self.store.create_or_replace(ch.merge_winner_states(*known), self.settled)
         for name in (self.state, self.base):
             self.store.spark.sql(f"DROP TABLE IF EXISTS {name.quoted}")
         self.store.spark.catalog.createTable(
@@ -300,8 +306,28 @@ class ChangeApplier:
     def _follow_other_jobs(self) -> None:
         properties = {r.key: r.value for r in self.store.spark.sql(f"SHOW TBLPROPERTIES {self.base.quoted}").collect()}
         own = properties.get(self.OWN_VERSIONS, "").split()
-        if self._version() not in own or self.store.read(self.table).columns != self.store.read(self.base).columns:
+        if self._version() not in own:
             self._take_base()
+            return
+        known = {c.lower() for c in self.store.read(self.base).columns}
+        added = [(f.name, f.dataType.simpleString()) for f in self.store.read(self.table).schema.fields if f.name.lower() not in known]
+        if added:
+            self.store.add_columns(self.base, added)
+
+    def _unsettled(self, state: DataFrame, base_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The winners newer than an id's settled change, and base rows with ages newer than the settled ones."""
+        if not self.store.exists(self.settled):
+            return ch.winners_from_state(state), base_rows
+        settled = self.store.read(self.settled).select("id", F.col("w").alias("old_w"), F.col("a").alias("old_a"))
+
+        def newer(now: str, before: str) -> Column:
+            keys = [F.struct(f"{c}.changed_at", f"{c}.change_id") for c in (now, before)]
+            return F.col(before).isNull() | (keys[0] > keys[1])
+
+        both = state.join(settled, "id", "left").withColumn("newer", newer("w", "old_w"))
+        both = both.withColumn("a", F.when(F.col("a").isNotNull() & newer("a", "old_a"), F.col("a")))
+        ages = both.where("not newer and a is not null").select("id", F.col("a.age").alias("age"))
+        return ch.winners_from_state(both.where("newer")), merge_update(base_rows, ages, ["id"], {"age": "age"}, unique_source=True)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self.quarantine.write(ch.invalid_changes(batch), epoch_id)
@@ -316,7 +342,8 @@ class ChangeApplier:
         base_rows = self.store.read(self.base).join(touched, "id", "left_semi")
         current = self.store.read(self.table)
         kept = current.join(touched, "id", "left_anti")
-        changed = ch.apply_winners(base_rows, ch.winners_from_state(state))
+        winners, base_rows = self._unsettled(state, base_rows)
+        changed = ch.apply_winners(base_rows, winners)
         before = self._version()
         self.store.rewrite(
             kept.unionByName(changed), self.table, lambda path: self._note_versions(before, path.rsplit("/", 1)[-1])

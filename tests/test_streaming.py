@@ -115,3 +115,18 @@ def test_change_applier_respects_other_jobs(spark):
     store.rewrite(store.read(table).drop(F.col("`geo.lat`")).withColumn("geo.lat", F.lit(1.5)), table)
     applier(_changes(spark, [(2, 2, "update", "back", None, _h(2)), (3, 3, "update", "third", None, _h(2))]), 1)
     assert sorted(tuple(r)[:2] + (r["geo.lat"],) for r in store.read(table).collect()) == [(0, "n", 1.5), (1, "first", 1.5), (3, "third", 1.5)]
+
+
+def test_change_applier_keeps_the_order_of_changes_beside_other_jobs(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tw-order-"))
+    table = TableName.of("spark_catalog", "default", unique_name("people"))
+    people = spark.createDataFrame([(i, "n", i, T0) for i in range(5)], "id bigint, name string, age int, updated_at timestamp")
+    store.create_or_replace(people, table)
+    applier = sj.ChangeApplier.create(store, table, sj.EpochSink(f"{store.root}/q", sj.INVALID_CHANGE_SCHEMA))
+    applier(_changes(spark, [(10, 1, "update", "newer", None, _h(9)), (11, 2, "delete", None, None, _h(9)), (12, 3, "upsert", "c", 30, _h(9))]), 0)
+    store.add_columns(table, [("seen", "int")])
+    applier(_changes(spark, [(1, 1, "update", "older", 7, _h(1)), (2, 2, "upsert", "older", None, _h(1))]), 1)
+    jobs.delete_range(store, table, 3, 3)
+    applier(_changes(spark, [(3, 1, "update", "older", 8, _h(2)), (4, 2, "insert", "older", 5, _h(2)), (5, 3, "upsert", "older", None, _h(2))]), 2)
+    applier(_changes(spark, [(20, 4, "update", "latest", None, _h(10)), (6, 1, "update", "older", 6, _h(1))]), 3)
+    assert sorted(tuple(r)[:3] for r in store.read(table).collect()) == [(0, "n", 0), (1, "newer", 8), (4, "latest", 4)]
