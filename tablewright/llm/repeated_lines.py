@@ -1,9 +1,10 @@
 """Lines that repeat across documents, word for word or as instances of a template.
 
-A line is cut into stretches of words and filed, once for each stretch, under the hash of
-all the others.  So lines that differ in one stretch meet, whichever it is.  Words with
-digits always count as variable.  A line goes to the template that most texts hold; one
-without a template stands for itself.
+Templates are the leaves of a tree of fixed depth: first the number of words, then the leading
+words, each of which may be a wildcard, then the rest.  A line is cut into stretches of words and filed,
+once for each stretch, in the leaf that has wildcards there.  So lines that differ in one
+stretch meet, whichever it is.  Words with digits are always wildcards.  A line goes to
+the template that most texts hold; one without a template stands for itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ STRETCHES = 5
 UNSPACED = r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]{1,2})"
 # Words with digits and words without letters.
 VARIABLE = r"(?<!\S)(?:[^\s\d]*+\d\S*|[^\s\p{L}]++(?!\S))"
+# White space other than single spaces between words.
+WIDE = r"[\t\r\f\x0b]|  |^ | $"
 # How much better a template has to be attested than a line repeated word for word.
 TEMPLATE_EVIDENCE = 5
 
@@ -43,7 +46,8 @@ def line_templates(docs: DataFrame, min_words: int, id_col: str, text_col: str)
     lines = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.posexplode(F.split(text_col, "\n")).alias("line", "content")
     )
-    lines = lines.where(F.col("content").rlike(r"\S")).withColumn("content", F.trim("content"))
+    lines = lines.where(F.col("content").rlike(r"\S"))
+    lines = lines.withColumn("content", F.when(F.col("content").rlike(WIDE), F.trim(F.regexp_replace("content", r"\s+", " "))).otherwise(F.col("content")))
     spaced = F.trim(F.regexp_replace("content", UNSPACED, "$1 "))
     lines = lines.select("id", "text", "line", F.xxhash64("content").alias("kind"), spaced.alias("spaced"))
     # Most lines have no such words, which is quicker to see than to replace them.
@@ -55,13 +59,22 @@ def line_templates(docs: DataFrame, min_words: int, id_col: str, text_col: str)
     parts = [F.slice("words", a + 1, b - a) for a, b in zip(ends, ends[1:])]
     several = F.array(*(_stretch(F.lit(i), part, F.size(F.array_remove(part, "0"))) for i, part in enumerate(parts)))
     single = F.transform("words", lambda word, i: _stretch(i, word, (word != "0").cast("int")))
-    lines = lines.select("id", "text", "line", "kind", size.alias("size"), F.when(size < 2 * STRETCHES, single).otherwise(several).alias("stretches"))
+    first, second = F.get("words", F.lit(0)), F.get("words", F.lit(1))
+    branches = F.array(*(F.xxhash64(size, a, b) for a in (first, F.lit("*")) for b in (second, F.lit("*"))))
+    lines = lines.select(
+        "id", "text", "line", "kind", size.alias("size"), branches.alias("branches"), F.when(size < 2 * STRETCHES, single).otherwise(several).alias("stretches")
+    )
     size, middle = F.col("size"), F.floor(F.size("stretches") / 2).cast("int")
     lines = lines.withColumns({"whole": _joined(F.col("stretches")), "first": _joined(F.slice("stretches", 1, middle))})
-    # Taking a stretch out of the whole leaves the hash of all the others.
-    templates = F.transform("stretches", lambda s: F.struct(
-        F.col("whole.hash").bitwiseXOR(s["hash"]).alias("key"), (F.col("whole.fixed") - s["fixed"]).alias("fixed")
-    ))
+
+    # A stretch of a long line holds both leading words or none, one of a short line is a single word.
+    def leaf(stretch: Column, place: Column) -> Column:
+        branch = F.when(place > 1, 0).when(size >= 2 * STRETCHES, F.when(place == 0, 3).otherwise(0)).otherwise(2 - place)
+        # Taking a stretch out of the whole leaves the hash of all the others.
+        rest = F.col("whole.hash").bitwiseXOR(stretch["hash"])
+        return F.struct(F.xxhash64(F.get("branches", branch), rest).alias("key"), (F.col("whole.fixed") - stretch["fixed"]).alias("fixed"))
+
+    templates = F.transform("stretches", leaf)
 
     def half(value: Column, changed: Column) -> Column:
         return F.struct(value.alias("half"), F.filter(changed, lambda t: t["fixed"] * 3 > size * 2).alias("templates"))
