@@ -17,7 +17,7 @@ from tablewright.llm.neighbours import nearest_neighbours
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import QualityModel, rate_documents, train_quality
 from tablewright.llm.repeated_lines import drop_repeated_lines
-from tablewright.llm.secret_scan import labelled_findings, scan_secrets, train_forest
+from tablewright.llm.secret_scan import forest_for, scan_secrets
 from tablewright.llm.spelling import spelling_forms, word_counts
 from tablewright.llm.tables import read_table
 from tablewright.llm.token_counts import count_tokens
@@ -77,7 +77,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every credential in the documents."""
-    return scan_secrets(read_table(spark, folder, "documents"), train_forest(labelled_findings()))
+    docs = read_table(spark, folder, "documents")
+    return scan_secrets(docs, forest_for(docs))
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:

@@ -2,8 +2,9 @@
 
 Patterns find every string that could be a credential; many are hashes, paths, codes or
 long words.  The forest tells them apart by the string's length, its character
-transitions, how much of it dictionary words cover, whether it is part of a path, and the
-words before it.  It learns from labelled findings.
+transitions, how much of it dictionary words and whole words or numbers cover, whether it
+is part of a path, and the words around it.  It learns from labelled findings.  The
+dictionary holds the most frequent words of the documents themselves.
 """
 
 from __future__ import annotations
@@ -20,17 +21,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The password in a URL, what is assigned to a name that speaks of a credential, or a long run of letters and digits.
+from tablewright.llm.spelling import word_counts
+
+# Names of credentials, after which a value is assigned.
+NAMES = r"(?:passw(?:or)?[dt]|kennwort|contrase(?:ñ|n)a|mot de passe|passphrase|pwd|secret|token|api_?key)"
+# The password in a URL, what is assigned to a name that speaks of a credential, a bearer's token, or a long run of letters and digits.
 CANDIDATE = re.compile(
     r"://[^\s/:@\"']*:(?P<url>[^\s/\"']+)@"
-    r"|(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*"
+    r"|(?i:authorization\s*[:=]\s*[\"']?(?:bearer|basic|token)\s+)(?P<bearer>[^\s\"']+)"
+    rf"|(?i:{NAMES})[\"']?\s*[:=]\s*"
     r"(?:(?P<quote>[\"'])(?P<quoted>[^\n]+?)(?P=quote)|[\"']?(?P<value>[^\s\"']+))"
     r"|(?<![A-Za-z0-9+/_.-])(?P<run>(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])[A-Za-z0-9+/_.-]{16,}=*)"
 )
-SECRET_WORDS = re.compile(r"(?i)passw|pwd|secret|token|key|credential|auth|login")
+SECRET_WORDS = re.compile(rf"(?i){NAMES}|key|credential|auth|login")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha|md5|hash|digest|checksum|revision|uuid|order|serial|isbn|file|version|build|example")
 IN_URL = re.compile(r"//[^\s/:@]*:$")
-ASSIGNED = re.compile(r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?\s*[:=]\s*[\"']?$")
+ASSIGNED = re.compile(rf"(?i)(?:{NAMES}[\"']?\s*[:=]\s*[\"']?|authorization\s*[:=]\s*[\"']?(?:bearer|basic|token)\s+)$")
+# Other words after a value: it stands in a sentence.
+GOES_ON = re.compile(r"^[,;]?\s+[^\W\d_]{2,}(?:\s|[.,;!?]|$)")
+PART = re.compile(r"[^-_./+=\s]+")
+WHOLE = re.compile(r"[^\W\d_]?[^\W\d_A-Z]*|[A-Z]+|\d{1,4}")
 PATH = re.compile(r"/[^/]*/|\.[a-z]{2,4}$|^[a-z]+/")
 WORDS = frozenset(
     "access account admin archive article backup blue build change client cloud config data default demo dev document "
@@ -39,18 +49,27 @@ WORDS = frozenset(
     "sample secret server service session site source summer super system table team temp test text token update "
     "user value version video web welcome winter word work your".split()
 )
-FEATURES = 13
+#: Words in the dictionary that is taken from documents.
+DICTIONARY_WORDS = 20_000
+NEIGHBOURS = 32
+
+
+def frequent_words(docs: DataFrame, most: int = DICTIONARY_WORDS, text_col: str = "text") -> frozenset[str]:
+    """The ``most`` frequent words of three letters or more, counted over all of ``docs``."""
+    counts = word_counts(docs.select(F.lit(None).cast("long").alias("doc_id"), F.col(text_col).alias("text")), shortest=3, least=3)
+    return frozenset(row.word for row in counts.orderBy(F.desc("n"), "word").limit(most).collect())
 
 
 def _kind(char: str) -> int:
     return 0 if char.islower() else 1 if char.isupper() else 2 if char.isdigit() else 3
 
 
-def features(value: str, before: str) -> list[float]:
-    """Numbers that describe a candidate and the words before it."""
+def features(value: str, before: str, after: str, words: frozenset[str]) -> list[float]:
+    """Numbers that describe a candidate and the words around it."""
     kinds = [_kind(c) for c in value]
     pairs = max(len(value) - 1, 1)
-    covered = sum(len(part) for part in re.findall("[a-z]+|[A-Z][a-z]+|[A-Z]+", value) if part.lower() in WORDS)
+    covered = sum(len(part) for part in re.findall(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+", value) if part.lower() in words)
+    parts = PART.findall(value)
     return [
         len(value),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / pairs,
@@ -65,21 +84,25 @@ def features(value: str, before: str) -> list[float]:
         float(bool(ASSIGNED.search(before))),
         float(bool(IN_URL.search(before))),
         value.count(" ") / len(value),
+        float(bool(GOES_ON.search(after))),
+        float(bool(HARMLESS_WORDS.search(after))),
+        sum(len(part) for part in parts if WHOLE.fullmatch(part)) / len(value),
+        len(parts),
     ]
 
 
-def candidates(text: str) -> Iterator[tuple[int, int, list[float]]]:
+def candidates(text: str, words: frozenset[str] = WORDS) -> Iterator[tuple[int, int, list[float]]]:
     """Start, end and features of every string that could be a credential."""
     for found in CANDIDATE.finditer(text):
-        kind = next(name for name in ("url", "quoted", "value", "run") if found[name])
+        kind = next(name for name in ("url", "bearer", "quoted", "value", "run") if found[name])
         start, end = found.span(kind)
-        if kind in ("value", "run"):
+        if kind in ("bearer", "value", "run"):
             end = start + len(text[start:end].rstrip(".,;:!?)"))
         if end > start:
-            yield start, end, features(text[start:end], text[max(start - 32, 0) : start])
+            yield start, end, features(text[start:end], text[max(start - NEIGHBOURS, 0) : start], text[end : end + NEIGHBOURS], words)
 
 
-def labelled_findings(number: int = 6000, seed: int = 11) -> list[tuple[str, bool]]:
+def labelled_findings(number: int = 6000, seed: int = 11, words: frozenset[str] = WORDS) -> list[tuple[str, bool]]:
     """Made-up lines of text with one finding each, and whether it is a credential.
 
     They follow the public formats of access keys and tokens, and of the things scanners
@@ -87,8 +110,12 @@ def labelled_findings(number: int = 6000, seed: int = 11) -> list[tuple[str, boo
     """
     pick = random.Random(seed)
     chars = lambda alphabet, n: "".join(pick.choices(alphabet, k=n))
-    word = lambda: pick.choice(sorted(WORDS))
+    known = sorted(words)
+    word = lambda: pick.choice(known)
     made_up = lambda least, most: chars(string.ascii_lowercase, pick.randint(least, most))
+    # Names and compounds that no dictionary has, but that can be spoken.
+    name = lambda: "".join(chars("bcdfghklmnprstvwz", 1) + chars("aeiou", 1) + chars("lnrst", pick.randint(0, 1)) for _ in range(pick.randint(1, 6)))
+    cased = lambda: pick.choice([str, str.title, str.upper])(pick.choice([word, name])())
     lower_hex, mixed, upper = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     secrets = [
         lambda: "AKIA" + chars(upper, 16),
@@ -98,6 +125,8 @@ def labelled_findings(number: int = 6000, seed: int = 11) -> list[tuple[str, boo
         lambda: f'{pick.choice(["password", "passwd", "pwd"])}{pick.choice(["=", ": ", " = "])}{chars(pick.choice([lower_hex, mixed, mixed + "!$%#"]), pick.randint(8, 24))}',
         lambda: f'{pick.choice(["password", "passwd", "pwd"])}{pick.choice(["=", ": ", " = "])}{made_up(1, 5)}{chars(string.digits, pick.randint(1, 3))}',
         lambda: f'{pick.choice(["postgres", "mysql", "https", "amqp"])}://{word()}:{made_up(3, 8)}{chars(mixed, pick.randint(2, 9))}@{word()}/{word()}',
+        lambda: f'Authorization: {pick.choice(["Bearer", "Basic", "token"])} {chars(pick.choice([string.ascii_letters, mixed]), pick.randint(16, 60))}',
+        lambda: f'{pick.choice(["Passwort", "Kennwort", "contraseña", "mot de passe"])}{pick.choice([": ", "="])}{chars(mixed + "!$%#", pick.randint(8, 20))}',
         lambda: f'{pick.choice(["password", "passphrase", "secret"])}{pick.choice(["=", ": ", " = "])}"{" ".join(made_up(3, 8) for _ in range(pick.randint(3, 6)))}"',
     ]
     harmless = [
@@ -110,12 +139,16 @@ def labelled_findings(number: int = 6000, seed: int = 11) -> list[tuple[str, boo
         lambda: f'{pick.choice(["password", "secret", "token"])}: {pick.choice([word(), made_up(1, 9)])}',
         lambda: f'{pick.choice(["password", "secret", "token"])}{pick.choice(["=", ": "])}"{" ".join(word() for _ in range(pick.randint(1, 4)))}"',
         lambda: f"https://{pick.choice(['user', 'name', 'login'])}:{pick.choice(['password', 'secret', 'token'])}@{word()}/{word()}",
+        lambda: pick.choice("-_").join([cased(), *(pick.choice([cased, lambda: str(pick.randint(1, 2030))])() for _ in range(pick.randint(1, 4))), str(pick.randint(1, 2030)), cased()]),
+        lambda: f"{name()}{pick.choice(['', '++', '-'])}{pick.randint(1, 9)}{pick.choice('_-')}{pick.randint(0, 30)}.{pick.randint(0, 30)}.{pick.randint(0, 9)}-{pick.randint(1, 20)}_{pick.choice(['amd64', 'arm64', 'i386', 'x86_64'])}",
+        lambda: f'{pick.choice(["Password", "secret", "token", "Passwort"])}: {cased()} {word()} {cased()}',
         lambda: f"order {chars(string.ascii_uppercase, 3)}-{chars(string.digits, 14)}",
     ]
     lines = []
     for i in range(number):
         kind = i % 2 == 0
-        lines.append((f"{word()} {word()} {pick.choice(secrets if kind else harmless)()} {word()}", kind))
+        after = pick.choice([f" {word()}", f" {word()} {word()}", "", "."])
+        lines.append((f"{word()} {word()} {pick.choice(secrets if kind else harmless)()}{after}", kind))
     return lines
 
 
@@ -124,6 +157,8 @@ class Forest:
     """Trees as arrays: feature, threshold, children and the share of credentials of each node."""
 
     trees: list[np.ndarray]
+    #: The dictionary that it was trained with.
+    words: frozenset[str] = WORDS
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         total = np.zeros(len(rows))
@@ -171,17 +206,25 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, random_state: np.random.Gene
     return np.array(nodes, NODE)
 
 
-def train_forest(findings: list[tuple[str, bool]], trees: int = 40, depth: int = 8, seed: int = 5) -> Forest:
+def train_forest(
+    findings: list[tuple[str, bool]], trees: int = 40, depth: int = 10, seed: int = 5, words: frozenset[str] = WORDS
+) -> Forest:
     """Learn from lines whose candidates all are, or all are not, credentials."""
-    found = [(row, label) for line, label in findings for _, _, row in candidates(line)]
+    found = [(row, label) for line, label in findings for _, _, row in candidates(line, words)]
     rows, labels = np.array([row for row, _ in found]), np.array([label for _, label in found], float)
     random_state = np.random.default_rng(seed)
-    return Forest([grow_tree(rows, labels, random_state, depth) for _ in range(trees)])
+    return Forest([grow_tree(rows, labels, random_state, depth) for _ in range(trees)], words)
+
+
+def forest_for(docs: DataFrame, text_col: str = "text") -> Forest:
+    """A forest whose dictionary are the frequent words of ``docs``."""
+    words = frequent_words(docs, text_col=text_col) | WORDS
+    return train_forest(labelled_findings(words=words), words=words)
 
 
 def _secrets(texts: list[str | None], forest: Forest, threshold: float) -> list[list[tuple[int, int, float]]]:
     """Start, end and probability of the credentials in each text."""
-    found = [(i, *candidate) for i, text in enumerate(texts) for candidate in candidates(text or "")]
+    found = [(i, *candidate) for i, text in enumerate(texts) for candidate in candidates(text or "", forest.words)]
     result: list[list[tuple[int, int, float]]] = [[] for _ in texts]
     if found:
         for (i, start, end, _), share in zip(found, forest.probability(np.array([row for *_, row in found]))):
