@@ -14,12 +14,14 @@ from tablewright.llm.near_duplicates import drop_near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.quality import rate_documents
 from tablewright.llm.repeated_lines import drop_repeated_lines
-from tablewright.llm.secret_scan import labelled_findings, train_forest, without_secrets
+from tablewright.llm.secret_scan import forest_for, without_secrets
 from tablewright.llm.tables import read_table, written
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    """``n_chars`` as the text now has them."""
+    """``n_chars``, where documents have it, as the text now is."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -41,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in texts."""
-    return _with_length(docs.withColumn("text", without_secrets(F.col("text"), train_forest(labelled_findings()))))
+    return _with_length(docs.withColumn("text", without_secrets(F.col("text"), forest_for(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
