@@ -76,8 +76,9 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct fingerprints within ``radius`` bits of each other.
 
     A pair that differs in ``radius`` bits collides in a table that drops those
-    bits.  So each colliding fingerprint is filed under all texts of bits that lie
-    half the radius away from it by dropped bits alone: partners meet under one of
+    bits, and there its members differ in dropped bits alone.  So within each bucket
+    of a table that has several members, a fingerprint is filed under all values half the
+    radius away from it by bits that this table drops: partners meet under one of
     them, and whatever meets there is within the radius.  The work grows with the
     number of fingerprints, not of pairs, and a meeting place holds few of them.
     """
@@ -90,14 +91,14 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     )
     filed = prints.select("fingerprint", F.inline(tables))
     shared = filed.groupBy("number", "kept").agg(F.count("*").alias("members")).where("members > 1").drop("members")
-    colliding = filed.join(shared, ["number", "kept"], "left_semi").groupBy("fingerprint").agg(F.bit_or("dropped").alias("dropped"))
+    colliding = filed.join(shared, ["number", "kept"], "left_semi")
     near, far = radius // 2, radius - radius // 2
-    places = colliding.select("fingerprint", F.explode(_within(F.col("fingerprint"), F.col("dropped"), far)).alias("place"))
+    places = colliding.select("number", "fingerprint", F.explode(_within(F.col("fingerprint"), F.col("dropped"), far)).alias("place"))
     if near == far:
-        met = places.groupBy("place").agg(F.collect_set("fingerprint").alias("members")).where("size(members) > 1")
+        met = places.groupBy("number", "place").agg(F.collect_set("fingerprint").alias("members")).where("size(members) > 1")
         return met.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a != b").distinct()
-    closer = colliding.select(F.col("fingerprint").alias("a"), F.explode(_within(F.col("fingerprint"), F.col("dropped"), near)).alias("place"))
-    return closer.join(places, "place").select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
+    closer = colliding.select("number", F.col("fingerprint").alias("a"), F.explode(_within(F.col("fingerprint"), F.col("dropped"), near)).alias("place"))
+    return closer.join(places, ["number", "place"]).select("a", F.col("fingerprint").alias("b")).where("a != b").distinct()
 
 
 def _within(value: Column, allowed: Column, distance: int) -> Column:
