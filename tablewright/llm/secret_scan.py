@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.spelling import word_counts
+from tablewright.llm.tables import written
 
 # Names of credentials, after which a value is assigned.
 NAMES = r"(?:passw(?:or)?[dt]|kennwort|contrase(?:ñ|n)a|mot de passe|passphrase|pwd|secret|token|api_?key)"
@@ -55,9 +56,20 @@ NEIGHBOURS = 32
 
 
 def frequent_words(docs: DataFrame, most: int = DICTIONARY_WORDS, text_col: str = "text") -> frozenset[str]:
-    """The ``most`` frequent words of three letters or more, counted over all of ``docs``."""
+    """The most frequent words of three letters or more, counted over all of ``docs``; at most ``most``.
+
+    Steps of frequency, a few hundred at any size, tell how rare a word may be.  Words of one step
+    are taken together or not at all, so that no more than ``most`` come to the driver.
+    """
     counts = word_counts(docs.select(F.lit(None).cast("long").alias("doc_id"), F.col(text_col).alias("text")), shortest=3, least=3)
-    return frozenset(row.word for row in counts.orderBy(F.desc("n"), "word").limit(most).collect())
+    counts = written(counts.withColumn("step", F.floor(F.log2("n") * 8)), "word-counts")
+    least, taken = None, 0
+    for step, words in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        taken += words
+        if taken > most:
+            break
+        least = step
+    return frozenset(row.word for row in counts.where(F.col("step") >= F.lit(least)).collect())
 
 
 def _kind(char: str) -> int:
