@@ -7,7 +7,8 @@ divide a word; there both chunks' encodings of the parts are given up and the te
 between the nearest white space on either side, where both chunks agree with the
 whole text's encoding, is encoded anew.  The result is exact, whatever the cuts.
 
-The store is per task: sharing ids between tasks would shuffle every text.
+The store is per task: sharing ids between tasks would shuffle every text.  A tokenizer that
+joins text across white space encodes each text whole.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.llm.tables import tokenizer_file
-from tablewright.llm.vocabulary import OTHER_SPLITS, WordIds, broadcast_tokenizer, word_ids
+from tablewright.llm.vocabulary import WordIds, broadcast_tokenizer, word_ids
 
 FIRST_SPACE = re.compile(r"\s")
 
@@ -77,7 +78,7 @@ class ChunkStore:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if OTHER_SPLITS.search(text):
+        if self.ids.takes_whole(text):
             return self.ids.whole(text)
         parts, start, open_from = [], 0, 0
         for end in cut_places(text, self.mean_chars):

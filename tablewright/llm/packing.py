@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -83,19 +85,19 @@ def tokenized_pieces(
     return docs.select(id_col, text_col).mapInArrow(cut, PIECE.format(id_col, docs.schema[id_col].dataType.simpleString()))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000, rounds: int = 4) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; ``length`` lies between 1 and ``capacity``.
 
     A certified group keeps all its sequences but one with a gap, which may be
     one too many over all groups.  Another group keeps its full sequences only.  The
     rest meets in new groups of about ``group_size`` pieces, until one group holds it or
-    the last round is reached.
+    a round saves no sequence.
     """
     given = pieces.columns
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
     schema = ", ".join([*columns, "sequence_id long", "offset long", "settled boolean"])
 
-    def packer(number: int, last: bool):
+    def packer(number: int):
         def pack(key: tuple, group: pa.Table) -> pa.Table:
             lengths = group["length"].to_numpy()
             sequence, offset = best_fit_decreasing(lengths, capacity)
@@ -103,25 +105,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000, roun
             stays = filled == capacity
             if len(filled) == fewest_sequences(lengths, capacity):
                 stays |= np.arange(len(filled)) != filled.argmin()
-            sequence_ids = (number << 56) + (key[0].as_py() << 32) + sequence
-            added = pa.array(sequence_ids), pa.array(offset), pa.array(stays[sequence] | last)
+            sequence_ids = (number << 48) + (key[0].as_py() << 24) + sequence
+            added = pa.array(sequence_ids), pa.array(offset), pa.array(stays[sequence])
             return pa.Table.from_arrays([*group.select(given).columns, *added], names=[*given, "sequence_id", "offset", "settled"])
 
         return pack
 
-    done = None
-    for number in range(rounds):
+    def sequences(packed: DataFrame) -> int:
+        return packed.where("offset = 0").count()
+
+    done = []
+    rest = None  # the pieces still to settle, as the round before placed them
+    for number in count():
         groups = pieces.count() // group_size + 1
-        last = groups == 1 or number == rounds - 1
         keyed = pieces.withColumn("_group", F.pmod(F.xxhash64(*given, F.lit(number)), F.lit(groups)))
-        packed = keyed.groupBy("_group").applyInArrow(packer(number, last), schema)
-        if not last:
+        packed = keyed.groupBy("_group").applyInArrow(packer(number), schema)
+        if groups > 1:
             packed = written(packed, "packed-pieces")
-        settled = packed.where("settled").drop("settled") if not last else packed.drop("settled")
-        done = settled if done is None else done.unionByName(settled)
-        if last:
-            return done
-        pieces = packed.where("not settled").select(*given)
+        if groups == 1 or (rest is not None and sequences(packed) >= sequences(rest)):
+            done.append(packed if groups == 1 else rest)
+            return reduce(DataFrame.unionByName, done).drop("settled")
+        done.append(packed.where("settled"))
+        rest = packed.where("not settled")
+        pieces = rest.select(*given)
 
 
 def pack_documents(

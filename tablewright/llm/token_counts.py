@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.llm.tables import tokenizer_file
-from tablewright.llm.vocabulary import OTHER_SPLITS, WordTable, broadcast_tokenizer, load_tokenizer
+from tablewright.llm.vocabulary import WordTable, broadcast_tokenizer, load_tokenizer
 
 WORD_END = "</w>"
 
@@ -81,7 +81,7 @@ class WordCounts(WordTable):
         return sum(map(self.automaton.count, units))
 
     def of_text(self, text: str) -> int:
-        if OTHER_SPLITS.search(text):
+        if self.takes_whole(text):
             return self.of_other(text)
         return sum(map(self.__getitem__, text.split()))
 

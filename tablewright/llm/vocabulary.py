@@ -3,10 +3,12 @@
 Such a tokenizer drops white space and never joins text across it, so the ids of
 a text are the ids of its white-space separated words in order.  Words repeat a
 lot, so each worker process keeps the results of the words it has seen.
+A tokenizer of another kind gets whole texts instead.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
@@ -22,6 +24,10 @@ MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 # Characters that str.split() takes for white space and the tokenizers don't.
 OTHER_SPLITS = re.compile("[\x1c-\x1f]")
 LONGEST_KEPT = 64
+# What a tokenizer has to do to texts for its ids to be those of the words: clean them in these
+# steps and split them by this pattern.
+CLEANING = ["NFC", "Replace", "Lowercase"]
+UNIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -38,13 +44,34 @@ def load_tokenizer(text: str) -> Tokenizer:
     return tokenizer
 
 
+def goes_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of any text are those of its white-space separated words in order."""
+    settings = json.loads(tokenizer.to_str())
+    cleaning, splitting = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    steps, splits = cleaning.get("normalizers", []), splitting.get("pretokenizers", [])
+    return (
+        [step["type"] for step in steps] == CLEANING
+        and (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
+        and [split["type"] for split in splits] == ["Split", "ByteLevel"]
+        and (splits[0]["pattern"], splits[0]["behavior"], splits[0]["invert"]) == ({"Regex": UNIT_PATTERN}, "Removed", True)
+        and not splits[1]["add_prefix_space"]
+        and not splits[1]["use_regex"]
+        and settings["model"]["type"] == "BPE"
+        and not any(token["normalized"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+    )
+
+
 class WordTable(dict):
-    """Results by word, worked out when first asked for; emptied when it holds ``limit`` words."""
+    """Results by word, worked out when first asked for; emptied when it holds ``limit`` words.
+
+    To be used by word only if ``by_words`` is true.
+    """
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.limit = limit
+        self.by_words = goes_by_words(tokenizer)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._bytes = {i: to_bytes(chr(i))[0][0] for i in range(0xC0, 0x100)}
 
@@ -70,8 +97,13 @@ class WordTable(dict):
 
     def units(self, word: str) -> list[str]:
         """The byte-level units that merges never cross."""
-        clean = self.tokenizer.normalizer.normalize_str(word)
-        return [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)]
+        cleaner, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        clean = cleaner.normalize_str(word) if cleaner else word
+        return [unit for unit, _ in splitter.pre_tokenize_str(clean)] if splitter else [clean]
+
+    def takes_whole(self, text: str) -> bool:
+        """Whether ``text`` can't be taken word by word."""
+        return not self.by_words or OTHER_SPLITS.search(text) is not None
 
     def of_units(self, units: list[str]):
         raise NotImplementedError
@@ -85,7 +117,7 @@ class WordIds(WordTable):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())] if self.by_words else []
 
     def of_units(self, units: list[str]) -> bytes:
         return b"".join([self.packed[t.id] for unit in units for t in self.model.tokenize(unit)])
@@ -98,7 +130,7 @@ class WordIds(WordTable):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if OTHER_SPLITS.search(text):
+        if self.takes_whole(text):
             return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -98,3 +98,29 @@ def test_odd_rows_and_empty_tables(spark):
     assert sorted(r.n_tokens for r in encode_documents(docs).collect()) == [0, 0, 2]
     for operator in (count_tokens, encode_documents, lambda d: pack_documents(d, 8, 1)):
         assert operator(docs.where("false")).count() == 0
+
+
+def test_other_tokenizers_get_whole_texts(spark, texts):
+    path = tokenizer_file(name="byte_bpe_50k.json")
+    other = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(list(enumerate([*texts[:150], "Two  Words\n"])), "doc_id long, text string")
+    ids = {i: other.encode(text, add_special_tokens=False).ids for i, text in docs.collect()}
+    rows = encode_documents(docs, path).collect()
+    assert {r.doc_id: r.ids for r in rows} == ids
+    assert all(r.decoded == other.decode(ids[r.doc_id], skip_special_tokens=False) for r in rows)
+    sizes = pack_documents(docs, 4096, 50256, path).groupBy("doc_id").sum("length").collect()
+    assert dict(map(tuple, sizes)) == {i: len(found) + 1 for i, found in ids.items()}
+    assert {r.doc_id for r in count_tokens(docs, path).where("n_tokens > 0").collect()} == {i for i, found in ids.items() if found}
+
+
+def test_packing_goes_on_while_sequences_are_saved(spark):
+    """Pieces of a third to a half leave gaps in most groups, which the groups exchange."""
+    pick = np.random.default_rng(6)
+    lengths = pick.integers(30, 56, 4000)
+    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "doc_id long, length long")
+    packed = pack_pieces(pieces, 100, group_size=100).toPandas()
+    assert sorted(packed["doc_id"]) == list(range(4000)) and packed.groupby("sequence_id")["length"].sum().max() <= 100
+    for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]]
+    alone = pack_pieces(pieces, 100, group_size=10_000).select("sequence_id").distinct().count()
+    assert packed["sequence_id"].nunique() <= 1.02 * alone
