@@ -2,7 +2,8 @@
 
 The ``size`` smallest distinct hashes are a uniform sample of the distinct shingles, the same
 for equal sets.  Sketches of parts merge into the sketch of the whole, and two of them
-estimate resemblance, containment and the number of distinct shingles.
+estimate resemblance, containment and the number of distinct shingles.  Texts of few or of very
+long words, such as those written without spaces, also give shingles of characters.
 """
 
 from __future__ import annotations
@@ -14,18 +15,28 @@ from tablewright.llm.tables import with_value
 
 SIZE = 128
 SHINGLE_WORDS = 5
+SHINGLE_CHARS = 5
+# Texts with fewer words than this, or longer ones on average, are also cut into characters.
+FEW_WORDS, LONG_WORDS = 20, 20
 # Hashes are signed 64-bit integers, so they start at -2^63.
 HASH_RANGE = 2.0**64
 
 
 def sketch(text: Column, size: int = SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """Sorted bottom-``size`` hashes; a shorter text is one shingle, a null one like an empty one."""
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words, F.lit(0)) + 1)
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, shingle_words)))
+    def shingles(units: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(units) - length, F.lit(0)) + 1)
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(units, i, length)))
 
-    words = F.split(F.lower(F.trim(F.coalesce(text, F.lit("")))), r"\s+")
-    return bottom(with_value(words, shingles), size)
+    def of_text(clean: Column) -> Column:
+        def of_words(words: Column) -> Column:
+            by_chars = (F.size(words) < FEW_WORDS) | (F.length(clean) > LONG_WORDS * F.size(words))
+            chars = F.when(by_chars, with_value(F.split(F.array_join(words, " "), ""), lambda units: shingles(units, SHINGLE_CHARS)))
+            return F.concat(shingles(words, shingle_words), F.coalesce(chars, F.array().cast("array<long>")))
+
+        return with_value(F.split(clean, r"\s+"), of_words)
+
+    return bottom(with_value(F.lower(F.trim(F.coalesce(text, F.lit("")))), of_text), size)
 
 
 def bottom(hashes: Column, size: int = SIZE) -> Column:
