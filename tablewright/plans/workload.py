@@ -10,6 +10,7 @@ what the job committed.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
 from tablewright.operators import history, quality, ranges, sketches, transforms
-from tablewright.plans import jobs, upkeep
+from tablewright.plans import corrections, jobs, upkeep
 from tablewright.plans.commit_log import CommitLog, commit_log_status as log_status
 from tablewright.session import run_dir, unique_name
 from tablewright.sources import inputs, landing
@@ -415,6 +416,37 @@ def maintenance_run_report(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.with_logged_merge(counts, inputs.read_input(spark, folder, "table_commits"), PEOPLE_TABLE_LABEL)
 
 
+def undo_source(spark: SparkSession, folder: str, source: str = "import") -> DataFrame:
+    """Apply all changes to the stored people, then take back those of one source; returns the rows put in for that."""
+    people, changes = inputs.people(spark, folder), inputs.person_changes(spark, folder)
+    store, name = _stored(spark, people, "people")
+    jobs.apply_change_batches(store, name, changes)
+    return corrections.undo_source(store, name, people, changes, source)
+
+
+def rebuild_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Store people, then work it out anew from its rows, the landing lines and the changes in order of time."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    return corrections.rebuild_people(store, name, inputs.landing_rows(spark, folder), inputs.person_changes(spark, folder))
+
+
+def concurrent_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Store people, then carry out delete requests and set the latest names in two runs at the same time."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    changes, requests = inputs.person_changes(spark, folder), inputs.delete_requests(spark, folder)
+    stage = _staging(spark, "latest_names")
+    return corrections.run_together(
+        store, name, [lambda rows: ranges.delete_in_ranges(rows, requests), lambda rows: ch.merge_latest_names(rows, changes, stage)]
+    )
+
+
+def pseudonymize_people(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Copy people and changes under pseudonyms; without a ``secret`` a new random one is used and forgotten."""
+    people, changes = inputs.people(spark, folder), inputs.person_changes(spark, folder)
+    copies = _new_name("people_copy"), _new_name("changes_copy")
+    return corrections.pseudonymize_people(_store(spark, "pseudonyms"), people, changes, *copies, secret or secrets.token_bytes(32))
+
+
 def apply_column_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Store people, then accept or reject each column request against it."""
     store, name = _stored(spark, inputs.people(spark, folder), "people")

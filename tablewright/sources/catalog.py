@@ -14,14 +14,16 @@ folders are kept: DataFrames built before the change keep reading them, until
 ``expire_versions`` is asked to remove them.
 Adding a column is a catalog change only and rewrites no data file.
 
-The catalog is the only record of state.  One writer per table is assumed;
-there is no conflict detection between concurrent writers.
+The catalog is the only record of state.  ``change`` notices when another run has changed
+the table since it was read, and starts again from there; runs of one process can't miss each
+other.  All other writes assume one writer per table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -34,6 +36,10 @@ from tablewright.functions.columns import sql_type_text
 from tablewright.session import shared_dir
 
 
+# Held while a name is checked and pointed at a new version.
+_POINTING = threading.Lock()
+
+
 class UnsupportedTable(Exception):
     """Raised for tables the maintenance jobs must not mutate."""
 
@@ -202,6 +208,25 @@ class TableStore:
             raise ValueError(f"{name} does not exist")
         self.create_or_replace(df, name, before_pointing, run)
 
+    def change(self, name: TableName, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's rows with ``step(rows)``, beside other runs that do the same.
+
+        If the table was changed since it was read, the result is dropped and ``step`` is
+        applied to the new rows.  That another run got ahead means that it is done, so this ends.
+        """
+        self.check_mutable(name)
+        while True:
+            seen = self.location(name), self.spark.table(name.quoted).schema
+            df = step(self.read(name))
+            path = self._new_version_dir(name)
+            df.write.mode("errorifexists").parquet(path)
+            with _POINTING:
+                if (self.location(name), self.read(name).schema) == seen:
+                    self._point(name, path, df.schema)
+                    self._versions.setdefault(name, []).append((path, time.time()))
+                    return
+            self._remove(path)
+
     def _point(self, name: TableName, path: str, schema: T.StructType) -> None:
         catalog = self.spark.catalog
         if not self.exists(name):
