@@ -90,6 +90,10 @@ class CommitLog:
         row = started.join(self.committed_batches(operation), "batch_id", "left_anti").first()
         return row.batch_id if row else None
 
+    def last_runs(self, operation: str) -> DataFrame:
+        """Per batch the last ``run`` that started it."""
+        return self._entries(operation, "started").groupBy("batch_id").agg(F.max("commit_id").alias("run"))
+
     def record(
         self,
         batch_ids: list[int],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -106,33 +107,36 @@ def add_landing_fields(store: TableStore, table: TableName, lines: DataFrame) ->
     return store.read(table).select("id", F.inline(pairs)).where("value is not null")
 
 
-# -- reports of maintenance runs -----------------------------------------------------
+# -- maintenance runs with counts and summaries ---------------------------------------
 
 RUN_COUNTS = "run long, batch_id int, updated_rows long, deleted_rows long, remaining_rows long"
+MAINTENANCE = "maintenance"
 
 
-def maintain_with_counts(
-    store: TableStore, table: TableName, changes: DataFrame, requests: DataFrame, log: CommitLog, counts: TableName
-) -> DataFrame:
-    """Daily maintenance that also tells, per batch, the rows updated, deleted and left.
+def maintain_batches(
+    store: TableStore, table: TableName, changes: DataFrame, requests: DataFrame, log: CommitLog,
+    keep: Callable[[int, int, dict[str, int], DataFrame], None],
+) -> None:
+    """Daily maintenance, one batch after the other, each with a call of ``keep``.
 
-    The rows are counted while they are written, in the same pass.  Counts are stored before the table's
-    name points at the batch's result, whose folder carries the run's id.  So a run that was
-    stopped goes on after the last batch that the table shows, and no count is lost or doubled.
+    ``keep`` gets the run's id, the batch, the numbers of rows ``updated``, ``deleted`` and
+    ``remaining``, which are counted while the rows are written, and the table's rows with ``_updated``,
+    ``_deleted`` and ``_old_age``.  It is called before the table's name points at the batch's result,
+    whose folder carries the run's id.  So a run that was stopped goes on after the last batch that the
+    table shows, and nothing kept is lost.
     """
     store.check_mutable(table)
-    operation = "maintenance"
     shown = store.current_run(table)
-    if shown is not None and (unlogged := log.batch_of_run(shown, operation)) is not None:
-        log.record([unlogged], operation, "committed", rows_written=store.read(table).count())
-    done = {row.batch_id for row in log.committed_batches(operation).collect()}
+    if shown is not None and (unlogged := log.batch_of_run(shown, MAINTENANCE)) is not None:
+        log.record([unlogged], MAINTENANCE, "committed", rows_written=store.read(table).count())
+    done = {row.batch_id for row in log.committed_batches(MAINTENANCE).collect()}
     sources = stage_batch_sources(store, changes, f"{table.table}_sources")
     with_requests = set(batch_ids_of(ranges.applicable_ranges(requests)))
     pending = [b for b in batch_ids_of(changes, requests) if b not in done]
-    first_run = log.record(pending, operation, "started")
+    first_run = log.record(pending, MAINTENANCE, "started")
     for run, batch_id in enumerate(pending, first_run or 0):
         started = dt.datetime.now(dt.timezone.utc)
-        current = store.read(table).withColumn("_updated", F.lit(False))
+        current = store.read(table).withColumns({"_updated": F.lit(False), "_old_age": F.col("age")})
         values = {"name": "name", "age": F.coalesce(source("age"), F.col("age")), "_updated": F.lit(True)}
         merged = merge_update(current, batch_source(sources, batch_id), ["id"], values, unique_source=True)
         if batch_id in with_requests:
@@ -141,16 +145,27 @@ def maintain_with_counts(
             marked = merged.withColumn("_deleted", F.lit(False))
         seen = Observation()
         # After the last join, where a task that runs again is not counted twice.
-        marked = marked.observe(
+        observed = marked.observe(
             seen, F.count_if("_updated").alias("updated"), F.count_if("_deleted").alias("deleted"), F.count_if(~F.col("_deleted")).alias("remaining")
         )
 
-        def keep_counts(path: str, run: int = run, batch_id: int = batch_id, seen: Observation = seen) -> None:
-            row = (run, batch_id, seen.get["updated"], seen.get["deleted"], seen.get["remaining"])
-            store.append(store.spark.createDataFrame([row], RUN_COUNTS), counts)
+        def before_pointing(path: str, run: int = run, batch_id: int = batch_id, seen: Observation = seen, marked: DataFrame = marked) -> None:
+            keep(run, batch_id, seen.get, marked)
+
+        store.rewrite(observed.where("not _deleted").drop("_updated", "_old_age", "_deleted"), table, before_pointing, run)
+        log.record([batch_id], MAINTENANCE, "committed", started, seen.get["remaining"])
+
+
+def maintain_with_counts(
+    store: TableStore, table: TableName, changes: DataFrame, requests: DataFrame, log: CommitLog, counts: TableName
+) -> DataFrame:
+    """Daily maintenance that also tells, per batch, the rows updated, deleted and left."""
+
+    def keep(run: int, batch_id: int, seen: dict[str, int], marked: DataFrame) -> None:
+        row = (run, batch_id, seen["updated"], seen["deleted"], seen["remaining"])
+        store.append(store.spark.createDataFrame([row], RUN_COUNTS), counts)
 
-        store.rewrite(marked.where("not _deleted").drop("_updated", "_deleted"), table, keep_counts, run)
-        log.record([batch_id], operation, "committed", started, seen.get["remaining"])
+    maintain_batches(store, table, changes, requests, log, keep)
     return last_counts(store, counts)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
 from tablewright.operators import history, quality, ranges, sketches, transforms
-from tablewright.plans import corrections, jobs, upkeep
+from tablewright.plans import corrections, jobs, summaries, upkeep
 from tablewright.plans.commit_log import CommitLog, commit_log_status as log_status
 from tablewright.session import run_dir, unique_name
 from tablewright.sources import inputs, landing
@@ -416,6 +416,14 @@ def maintenance_run_report(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.with_logged_merge(counts, inputs.read_input(spark, folder, "table_commits"), PEOPLE_TABLE_LABEL)
 
 
+def refresh_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily maintenance and return the summary of people per city as it was after every batch."""
+    store, name = _stored(spark, inputs.people(spark, folder), "people")
+    log = CommitLog(store, _new_name("maintenance_log"), PEOPLE_TABLE_LABEL)
+    changes, requests = inputs.person_changes(spark, folder), inputs.delete_requests(spark, folder)
+    return summaries.maintain_city_summary(store, name, changes, requests, log, _new_name("city_summary"))
+
+
 def undo_source(spark: SparkSession, folder: str, source: str = "import") -> DataFrame:
     """Apply all changes to the stored people, then take back those of one source; returns the rows put in for that."""
     people, changes = inputs.people(spark, folder), inputs.person_changes(spark, folder)

@@ -274,7 +274,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)  # partitioned results without rows have no files
 
     def append(self, df: DataFrame, name: TableName) -> None:
         """Add rows to a table (used for logs); creates the table when missing."""

@@ -11,7 +11,7 @@ from .compare import assert_same_rows
 from .conftest import duck_for
 
 # Jobs that commit one table state per batch run on the smallest tables.
-PER_BATCH_JOBS = {"merge_batches_in_order", "daily_maintenance"}
+PER_BATCH_JOBS = {"merge_batches_in_order", "daily_maintenance", "refresh_city_summary"}
 # The range update fails by design when an id in 1..500 repeats, as it does in sf0.001 and odd.
 NEEDS_UNIQUE_RANGE = {"update_range", "table_lifecycle"}
 
