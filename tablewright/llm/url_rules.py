@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.tables import written
+
 # Sorts before every character of a host or path, so that a host's own paths come before its subdomains.
 HOST_END = "\x01"
 
@@ -79,4 +81,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     fit = F.when(inner.isNotNull(), F.struct(F.length(inner["text"]), F.length("key"), inner["text"].alias("rule"), inner["verdict"].alias("verdict")))
     judged = swept.select("host", "path", fit.alias("fit")).groupBy("host", "path").agg(F.max("fit").alias("fit"))
     judged = judged.select("host", "path", "fit.rule", F.coalesce("fit.verdict", F.lit(default)).alias("verdict"))
+    # Read from files, one side of the join can be repeated, so that the pages of one url are split among tasks.
+    judged = written(judged, "judged-urls")
     return pages.join(judged, ["host", "path"]).select(*pages.columns, "rule", "verdict")
