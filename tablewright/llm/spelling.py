@@ -41,14 +41,17 @@ def document_words(doc_id: int | None, text: str, slip_every: int | None, shorte
     about one in that many: misspellings to try the grouping on.
     """
     words = Counter(word for word in RUNS.findall(text.translate(_LOWER)) if len(word) >= shortest)
-    if slip_every:
-        start = crc32(f"{doc_id}:".encode())
-        for word in list(words):
-            checksum = crc32(word.encode(), start)
-            if checksum % slip_every == 0:
-                gone = checksum % len(word)
-                words[word[:gone] + word[gone + 1 :]] += words.pop(word)
-    return words
+    if not slip_every:
+        return words
+    start = crc32(f"{doc_id}:".encode())
+    slipped = Counter()  # apart from the words, so that none loses a second character
+    for word, n in words.items():
+        checksum = crc32(word.encode(), start)
+        if checksum % slip_every == 0:
+            gone = checksum % len(word)
+            word = word[:gone] + word[gone + 1 :]
+        slipped[word] += n
+    return slipped
 
 
 def word_counts(

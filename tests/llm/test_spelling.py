@@ -5,7 +5,7 @@ import re
 from binascii import crc32
 from collections import Counter
 
-from tablewright.llm.spelling import near_words, one_edit_apart, spelling_forms, word_counts
+from tablewright.llm.spelling import document_words, near_words, one_edit_apart, spelling_forms, word_counts
 
 DOCS = "doc_id long, text string"
 
@@ -86,5 +86,11 @@ def test_words_are_counted_over_all_texts(spark):
     assert got == {word: n for word, n in counts.items() if len(word) >= 5 and n >= 3}
 
 
+def test_a_word_loses_one_character_at_most():
+    # Every word slips, and what is left of the longer one is the shorter one.
+    shorter = "a" * 8
+    assert document_words(1, f"{shorter}a {shorter}", slip_every=1, shortest=5) == {shorter: 1, shorter[1:]: 1}
+
+
 def test_no_documents_give_no_words(spark):
     assert spelling_forms(word_counts(spark.createDataFrame([], DOCS))).count() == 0
