@@ -70,6 +70,20 @@ def test_hourly_counts_survive_a_restart(spark):
     assert got == [(_h(0), 3)]
 
 
+def test_state_is_kept_on_disk(spark):
+    feed = Feed()
+    before = {key: spark.conf.get(key, None) for key in sj.STATE_STORE}
+    feed.put(_changes(spark, [(1, 1, "update", "a", 1, _h(0))]))
+    q = sj.start_hourly_change_counts(
+        sj.parquet_stream(spark, feed.pattern, sj.CHANGE_SCHEMA), sj.EpochSink(f"{feed.root}/sink", sj.HOURLY_SCHEMA), f"{feed.root}/ck", 2
+    )
+    q.processAllAvailable()
+    metrics = [operator["customMetrics"] for progress in q.recentProgress for operator in progress["stateOperators"]]
+    q.stop()
+    assert metrics and all(any(name.startswith("rocksdb") for name in names) for names in metrics)
+    assert {key: spark.conf.get(key, None) for key in sj.STATE_STORE} == before
+
+
 def test_change_applier_is_order_free_and_replay_safe(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tw-apply-"))
     table = TableName.of("spark_catalog", "default", unique_name("people"))
