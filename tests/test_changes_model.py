@@ -35,9 +35,9 @@ def _people(spark, rows):
     return spark.createDataFrame(data, PEOPLE_DDL)
 
 
-def _changes(spark, msgs, copies):
+def _changes(spark, msgs, copies, first=0):
     data = []
-    for k, (i, op, name, age, hour, batch) in enumerate(msgs):
+    for k, (i, op, name, age, hour, batch) in enumerate(msgs, first):
         row = (100 + k, batch, i, op, name, age, T0 + dt.timedelta(hours=hour), "s")
         data.append(row)
         if k in copies:
@@ -101,7 +101,7 @@ def test_apply_changes_matches_model(spark, people, msgs, copies):
 @given(msgs=messages, copies=st.sets(st.integers(0, 13), max_size=4), cut=st.integers(0, 14))
 def test_winner_state_folds_in_any_split(spark, msgs, copies, cut):
     whole = ch.winners_from_state(ch.winner_state(_changes(spark, msgs, copies)))
-    first = ch.winner_state(_changes(spark, msgs[cut:], set()))
+    first = ch.winner_state(_changes(spark, msgs[cut:], set(), first=cut))
     second = ch.winner_state(_changes(spark, msgs[:cut], copies))
     merged = ch.winners_from_state(ch.merge_winner_states(first, second))
     assert _rows(whole) == _rows(merged)
