@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.plans import jobs
 from tablewright.session import unique_name
 from tablewright.sources.catalog import TableName, TableStore
+from tablewright.streaming import deliveries as sd
 from tablewright.streaming import jobs as sj
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -144,3 +145,24 @@ def test_change_applier_keeps_the_order_of_changes_beside_other_jobs(spark):
     applier(_changes(spark, [(3, 1, "update", "older", 8, _h(2)), (4, 2, "insert", "older", 5, _h(2)), (5, 3, "upsert", "older", None, _h(2))]), 2)
     applier(_changes(spark, [(20, 4, "update", "latest", None, _h(10)), (6, 1, "update", "older", 6, _h(1))]), 3)
     assert sorted(tuple(r)[:3] for r in store.read(table).collect()) == [(0, "n", 0), (1, "newer", 8), (4, "latest", 4)]
+
+
+def _received(spark, sent, arrived):
+    messages = _changes(spark, [(i, i, "update", "a", 1, at) for i, at in sent])
+    return sd.messages_and_deliveries(messages, spark.createDataFrame([(n, i, at) for n, i, at in arrived], "delivery_id long, change_id long, received_at timestamp"))
+
+
+def test_deliveries_are_matched_across_epochs(spark):
+    matcher = sd.DeliveryMatcher(spark, tempfile.mkdtemp(prefix="tw-match-"), lateness=dt.timedelta(hours=30))
+    epochs = [
+        _received(spark, [(1, _h(0)), (2, _h(0)), (3, _h(1)), (3, _h(1))], [(10, 1, _h(24)), (11, 9, _h(1))]),
+        _received(spark, [(1, _h(0)), (4, _h(40))], [(12, 1, _h(2)), (13, 2, _h(24, 1)), (14, 4, _h(39, 59))]),
+        _received(spark, [(7, _h(200))], [(15, 8, _h(200))]),
+        _received(spark, [(5, _h(1))], [(16, 4, _h(1))]),  # both too late to count
+    ]
+    for epoch, rows in enumerate(epochs):
+        matcher(rows, epoch)
+        matcher(rows, epoch)
+    got = sorted(((r.change_id, r.delivery_id, r.changed_at is not None) for r in matcher.matches.rows(spark).collect()), key=str)
+    lone = [(2, None, True), (2, 13, False), (3, None, True), (4, None, True), (4, 14, False), (9, 11, False)]
+    assert got == sorted([(1, 10, True), (1, 12, True), *lone], key=str)
