@@ -147,6 +147,25 @@ def test_change_applier_keeps_the_order_of_changes_beside_other_jobs(spark):
     assert sorted(tuple(r)[:3] for r in store.read(table).collect()) == [(0, "n", 0), (1, "newer", 8), (4, "latest", 4)]
 
 
+def test_batch_stats_count_a_late_copy_once(spark):
+    feed = Feed()
+    stats = sj.BatchStats(spark, f"{feed.root}/state")
+    feed.put(_changes(spark, [(1, 1, "update", "a", 1, _h(0)), (1, 1, "update", "a", 1, _h(0)), (2, None, "update", "b", 1, _h(0))]))
+    q = sj.start_batch_stats(sj.parquet_stream(spark, feed.pattern, sj.CHANGE_SCHEMA), stats, f"{feed.root}/ck")
+    q.processAllAvailable()
+    q.stop()
+    again = _changes(spark, [(1, 1, "update", "a", 1, _h(0)), (3, 1, "update", "c", 1, _h(1))])
+    feed.put(again)
+    q = sj.start_batch_stats(sj.parquet_stream(spark, feed.pattern, sj.CHANGE_SCHEMA), stats, f"{feed.root}/ck")
+    q.processAllAvailable()
+    stateful = q.lastProgress["stateOperators"]
+    q.stop()
+    stats(again, 1)  # an epoch that runs again replaces what it wrote
+    row = stats.read().first()
+    assert (row.rows, row.distinct_rows, row.distinct_ids, row.repeated_rows, row.invalid_rows, row.max_per_id) == (5, 3, 1, 2, 1, 2)
+    assert not stateful  # no row-by-row state: epochs are joined and counted as tables
+
+
 def _received(spark, sent, arrived):
     messages = _changes(spark, [(i, i, "update", "a", 1, at) for i, at in sent])
     return sd.messages_and_deliveries(messages, spark.createDataFrame([(n, i, at) for n, i, at in arrived], "delivery_id long, change_id long, received_at timestamp"))
