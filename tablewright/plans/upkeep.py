@@ -16,18 +16,26 @@ from tablewright.operators.merge import merge_update, source
 from tablewright.plans.commit_log import CommitLog
 from tablewright.plans.jobs import batch_ids_of, batch_source, stage_batch_sources
 from tablewright.sources import landing
-from tablewright.sources.catalog import TableName, TableStore
+from tablewright.sources.catalog import SINCE, UNTIL, TableName, TableStore
 
 # -- versions --------------------------------------------------------------------
 
 
 def version_sizes(store: TableStore, folders: list[str]) -> DataFrame:
     """``version`` (place in ``folders``) and ``total``, its number of rows."""
-    counts = None
+    counts, states = store.spark.createDataFrame([], "version int, total long"), {}
     for version, folder in enumerate(folders):
+        state = store.state_of(folder)
+        if state:
+            states.setdefault(state[0], []).append((version, state[1]))
+            continue
         rows = store.spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("total"))
-        rows = rows.select(F.lit(version).alias("version"), "total")
-        counts = rows if counts is None else counts.unionByName(rows)
+        counts = counts.unionByName(rows.select(F.lit(version).alias("version"), "total"))
+    for table, versions in states.items():
+        parts = store.read(table).groupBy(SINCE, UNTIL).agg(F.count(F.lit(1)).alias("n"))
+        shown = store.spark.createDataFrame(versions, "version int, batch long")
+        rows = shown.join(parts, (F.col(SINCE) <= F.col("batch")) & (F.col(UNTIL) > F.col("batch")), "left")
+        counts = counts.unionByName(rows.groupBy("version").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total")))
     return counts
 
 

@@ -1,13 +1,14 @@
 """Per-batch jobs: one committed state and log entry per batch, and resuming after a stop."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes as ch
-from tablewright.plans import jobs
+from tablewright.plans import jobs, upkeep
 from tablewright.plans.commit_log import CommitLog
 from tablewright.session import unique_name
 from tablewright.sources.catalog import TableName, TableStore
@@ -124,3 +125,27 @@ def test_a_run_stopped_before_its_log_entry_is_not_applied_again(setup, monkeypa
     out = jobs.resume_change_batches(store, table, early.unionByName(late), log)
     assert _rows(out) == [(1, "late", 12), (2, "b1", 21), (3, "c", 30), (None, "n", 40)]
     assert sorted(r.batch_id for r in log.committed_batches("merge").collect()) == [0, 1, 3]
+
+
+def test_many_batches_write_only_what_they_change_and_leave_a_state_each(spark, setup):
+    store, _, _, _, log = setup
+    table = TableName.of("spark_catalog", "default", unique_name("people"))
+    people = spark.range(1000).select("id", F.lit("a").alias("name"), F.lit(1).alias("age"), F.lit(T0).alias("updated_at"))
+    store.create_or_replace(people, table)
+    changes = spark.createDataFrame([(b, b, i, "update", f"b{b}", None, T0, "s") for b in range(7) for i in (b, 5, 2000)], CHANGE_DDL)
+    requests = spark.createDataFrame([(1, 1, 100, 109, T0, None), (2, 4, 105, 119, T0, None), (3, 5, 5, 5, T0, None)], REQ_DDL)
+    out = jobs.daily_maintenance(store, table, changes, requests, log)
+    expected = {i: f"b{i}" if i < 7 else "a" for i in range(1000) if i != 5 and not 100 <= i < 120}
+    assert {r.id: r.name for r in out.collect()} == expected
+    files = glob.glob(f"{store.root}/default.{table.table}*/**/*.parquet", recursive=True)
+    assert spark.read.parquet(*files).count() < 3100  # the table before, by batches, and after
+
+    kept = store.state_of(store.versions(table)[-2])
+    report = upkeep.expire_table_versions(store, table, keep=2).orderBy("version").collect()
+    assert [r.total for r in report] == [1000, 1000, 990, 990, 990, 980, 979, 979]
+    assert [r.kept for r in report] == [False] * 6 + [True] * 2
+    rows = store.read(kept[0]).where(f"_since <= {kept[1]} and _until > {kept[1]}")
+    assert {r.id: r.name for r in rows.collect()} == expected | {6: "a"}
+    assert store.read(kept[0]).count() == 979 and store.expire_versions(table, keep=2) == []
+    store.expire_versions(table, keep=1)
+    assert not store.exists(kept[0]) and out.count() == 979
