@@ -14,8 +14,9 @@ from tablewright.operators import copies, ranges
 from tablewright.operators.history import numbered
 from tablewright.operators.merge import merge_update, source
 from tablewright.plans.commit_log import CommitLog
-from tablewright.plans.jobs import batch_ids_of, batch_source, stage_batch_sources
+from tablewright.plans.jobs import batch_ids_of, batch_source, maintenance_touches, stage_batch_sources
 from tablewright.sources import landing
+from tablewright.sources.batch_states import BatchStates
 from tablewright.sources.catalog import SINCE, UNTIL, TableName, TableStore
 
 # -- versions --------------------------------------------------------------------
@@ -128,9 +129,9 @@ def maintain_batches(
     """Daily maintenance, one batch after the other, each with a call of ``keep``.
 
     ``keep`` gets the run's id, the batch, the numbers of rows ``updated``, ``deleted`` and
-    ``remaining``, which are counted while the rows are written, and the table's rows with ``_updated``,
-    ``_deleted`` and ``_old_age``.  It is called before the table's name points at the batch's result,
-    whose folder carries the run's id.  So a run that was stopped goes on after the last batch that the
+    ``remaining``, which are counted while the rows are written, and at least all rows that the batch
+    changes, with ``_updated``, ``_deleted`` and ``_old_age``.  It is called before the table's name points at
+    the batch's result, whose place carries the run's id.  So a run that was stopped goes on after the last batch that the
     table shows, and nothing kept is lost.
     """
     store.check_mutable(table)
@@ -141,10 +142,14 @@ def maintain_batches(
     sources = stage_batch_sources(store, changes, f"{table.table}_sources")
     with_requests = set(batch_ids_of(ranges.applicable_ranges(requests)))
     pending = [b for b in batch_ids_of(changes, requests) if b not in done]
+    if not pending:
+        return
     first_run = log.record(pending, MAINTENANCE, "started")
-    for run, batch_id in enumerate(pending, first_run or 0):
+    remaining = store.read(table).count()
+    states = BatchStates(store, table, pending, maintenance_touches(store.read(table), sources, requests))
+    for run, batch_id in enumerate(pending, first_run):
         started = dt.datetime.now(dt.timezone.utc)
-        current = store.read(table).withColumns({"_updated": F.lit(False), "_old_age": F.col("age")})
+        current = states.rows(batch_id).withColumns({"_updated": F.lit(False), "_old_age": F.col("age")})
         values = {"name": "name", "age": F.coalesce(source("age"), F.col("age")), "_updated": F.lit(True)}
         merged = merge_update(current, batch_source(sources, batch_id), ["id"], values, unique_source=True)
         if batch_id in with_requests:
@@ -152,16 +157,17 @@ def maintain_batches(
         else:
             marked = merged.withColumn("_deleted", F.lit(False))
         seen = Observation()
-        # After the last join, where a task that runs again is not counted twice.
-        observed = marked.observe(
-            seen, F.count_if("_updated").alias("updated"), F.count_if("_deleted").alias("deleted"), F.count_if(~F.col("_deleted")).alias("remaining")
-        )
+        # After the last exchange, where a task that runs again is not counted twice.
+        observed = states.filed(marked, batch_id).observe(seen, F.count_if("_updated").alias("updated"), F.count_if("_deleted").alias("deleted"))
 
-        def before_pointing(path: str, run: int = run, batch_id: int = batch_id, seen: Observation = seen, marked: DataFrame = marked) -> None:
-            keep(run, batch_id, seen.get, marked)
+        def before_pointing(
+            path: str, run: int = run, batch_id: int = batch_id, seen: Observation = seen, marked: DataFrame = marked, before: int = remaining
+        ) -> None:
+            keep(run, batch_id, seen.get | {"remaining": before - seen.get["deleted"]}, marked)
 
-        store.rewrite(observed.where("not _deleted").drop("_updated", "_old_age", "_deleted"), table, before_pointing, run)
-        log.record([batch_id], MAINTENANCE, "committed", started, seen.get["remaining"])
+        states.write(observed.where("not _deleted").drop("_updated", "_old_age", "_deleted"), batch_id, before_pointing, run)
+        remaining -= seen.get["deleted"]
+        log.record([batch_id], MAINTENANCE, "committed", started, remaining)
 
 
 def maintain_with_counts(
