@@ -18,6 +18,8 @@ from tablewright.sources.catalog import SINCE, UNTIL, TableName, TableStore
 
 TOUCHED = "_touched"
 NEVER = 2**31  # after every batch
+# Tables with fewer rows are written sooner as a whole than in many small files.
+SMALL_TABLE = 300_000
 
 
 class BatchStates:
@@ -25,15 +27,16 @@ class BatchStates:
 
     ``touches`` holds ``id`` and ``batch_id`` wherever a batch may change or delete the rows of an id.
     Between the first batch and the last the table's name is a view of the rows of its state; the last
-    batch writes the table as a whole.  One or two batches, or any number without ``touches``, write it each time.
+    batch writes the table as a whole.  Where it is small, there are one or two batches or no ``touches``
+    are given, every batch does.
     """
 
     def __init__(self, store: TableStore, table: TableName, batches: list[int], touches: DataFrame | None = None):
         self.store, self.table, self.last = store, table, batches[-1]
         self.rows_of = None
-        if touches is None or len(batches) < 3:
-            return
         current = store.read(table)
+        if touches is None or len(batches) < 3 or current.count() < SMALL_TABLE:
+            return
         self.columns = current.columns
         per_id = touches.where(F.col("batch_id").isin(batches)).groupBy("id").agg(F.collect_set("batch_id").alias(TOUCHED))
         per_id = store.stage(per_id.withColumnRenamed("id", "_touched_id"), "touched_ids")

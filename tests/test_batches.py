@@ -11,6 +11,7 @@ from tablewright.operators import changes as ch
 from tablewright.plans import jobs, upkeep
 from tablewright.plans.commit_log import CommitLog
 from tablewright.session import unique_name
+from tablewright.sources import batch_states
 from tablewright.sources.catalog import TableName, TableStore
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -127,7 +128,8 @@ def test_a_run_stopped_before_its_log_entry_is_not_applied_again(setup, monkeypa
     assert sorted(r.batch_id for r in log.committed_batches("merge").collect()) == [0, 1, 3]
 
 
-def test_many_batches_write_only_what_they_change_and_leave_a_state_each(spark, setup):
+def test_many_batches_write_only_what_they_change_and_leave_a_state_each(spark, setup, monkeypatch):
+    monkeypatch.setattr(batch_states, "SMALL_TABLE", 0)
     store, _, _, _, log = setup
     table = TableName.of("spark_catalog", "default", unique_name("people"))
     people = spark.range(1000).select("id", F.lit("a").alias("name"), F.lit(1).alias("age"), F.lit(T0).alias("updated_at"))
