@@ -185,3 +185,20 @@ def test_deliveries_are_matched_across_epochs(spark):
     got = sorted(((r.change_id, r.delivery_id, r.changed_at is not None) for r in matcher.matches.rows(spark).collect()), key=str)
     lone = [(2, None, True), (2, 13, False), (3, None, True), (4, None, True), (4, 14, False), (9, 11, False)]
     assert got == sorted([(1, 10, True), (1, 12, True), *lone], key=str)
+
+
+def test_arrivals_are_joined_with_their_messages_once(spark, tmp_path):
+    looked_up = spark.sparkContext.accumulator(0)
+
+    def valid(change_id):
+        looked_up.add(1)
+        return True
+
+    day = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 6)]
+    messages = spark.createDataFrame([(1, 7, day[1]), (2, 7, day[0]), (3, 8, day[0])], "change_id long, id long, changed_at timestamp")
+    messages = messages.withColumn("valid", F.udf(valid, "boolean")("change_id"))
+    order = sd.ArrivalOrder(messages, str(tmp_path))
+    order(spark.createDataFrame([(n, c, day[n]) for n, c in enumerate([1, 2, 3, 2, 9])], sd.DELIVERY_SCHEMA), 0)
+    assert looked_up.value == 3
+    kinds = {r.delivery_id: r.kind for r in order.judged.rows(spark).collect()}
+    assert kinds == {0: "current", 1: "stale", 2: "current", 3: "repeated"}
