@@ -8,8 +8,10 @@ of a block.  There are two kinds of keys, each of which forgives one sort of sli
 * the name without one of its characters, the age and the exact address.  Names that
   differ by a missing, added or wrong character share one.
 
-Only what several records share goes on to the next step, and a key's members are linked through
-the smallest id among them.
+A name has many of the second kind, so only records that may share a key get any.  Cut the letters
+of the alphabet into three sets: a character taken from each of two names comes from two sets at
+most, so names that become equal by it agree in all letters of some set.  These few hints per
+record are compared first.  A key's members are linked through the smallest id among them.
 """
 
 from __future__ import annotations
@@ -32,27 +34,39 @@ def _key(kind: int, *values: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
-def record_keys(people: DataFrame, stage: Stage) -> DataFrame:
-    """``id`` and ``key`` of every key that several records share.
+def _letters(name: Column, part: int) -> Column:
+    """The characters of one of three sets, in their order."""
+    return F.array_join(F.filter(F.split(name, ""), lambda c: F.pmod(F.ascii(c), F.lit(3)) == part), "")
+
+
+def _with_shared_hints(known: DataFrame, stage: Stage) -> DataFrame:
+    """The records that agree with another one in a hint, which all records that share a key do."""
+    hints = [F.xxhash64(F.lit(part), "age", "city", "postcode", _letters(F.col("name"), part)) for part in range(3)]
+    hinted = known.select("id", F.explode(F.array(F.xxhash64(F.lit(3), "age", "city", "digits", "words"), *hints)).alias("hint"))
+    shared = stage(hinted.groupBy("hint").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("hint"))
+    alike = stage(hinted.join(shared, "hint", "left_semi").select("id").distinct())
+    return stage(known.join(alike, "id", "left_semi"))
+
+
+def shared_keys(people: DataFrame, stage: Stage) -> DataFrame:
+    """``id`` and ``key`` of records that share a key with others, named by the smallest id that has it.
 
     Records without a name or a postcode say too little and have no keys.
     """
     known = people.select("id", _plain(F.col("name")).alias("name"), "age", F.col("address.city").alias("city"), F.col("address.postcode").alias("postcode"))
     known = known.where((F.length("name") > 1) & F.col("postcode").isNotNull())
     words, digits = (F.array_join(F.array_sort(F.split(text, by)), " ") for text, by in (("name", " "), ("postcode", "")))
-    any_order = known.select("id", _key(1, words, F.col("age"), F.col("city"), digits).alias("key"))
+    known = _with_shared_hints(known.withColumns({"words": words, "digits": digits}), stage)
+    any_order = known.select("id", _key(1, F.col("words"), F.col("age"), F.col("city"), F.col("digits")).alias("key"))
 
-    home = _key(2, F.col("age"), F.col("city"), F.col("postcode"))
-    homes = known.select("id", "name", home.alias("home"))
-    shared = stage(homes.groupBy("home").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("home"))
-    homes = homes.join(shared, "home", "left_semi")
     shorter = F.transform(F.sequence(F.lit(0), F.length("name")), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
-    one_gone = homes.select("id", "home", F.explode(F.array_distinct(shorter)).alias("name"))
+    home = _key(2, F.col("age"), F.col("city"), F.col("postcode"))
+    one_gone = known.select("id", home.alias("home"), F.explode(F.array_distinct(shorter)).alias("name"))
     one_gone = one_gone.select("id", _key(3, F.col("home.a"), F.col("home.b"), F.col("name")).alias("key"))
 
     filed = stage(any_order.unionByName(one_gone))
-    several = stage(filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("key"))
-    return filed.join(several, "key", "left_semi")
+    several = stage(filed.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("key", "a"))
+    return filed.join(several, "key").select("id", F.col("a").alias("key")).distinct()
 
 
 def link_persons(people: DataFrame, stage: Stage) -> DataFrame:
@@ -61,7 +75,7 @@ def link_persons(people: DataFrame, stage: Stage) -> DataFrame:
     ``people`` has one row per ``id``, with name, age and address.  ``stage`` writes an intermediate
     result and returns it read back.
     """
-    keys = stage(record_keys(people, stage))
+    keys = stage(shared_keys(people, stage))
     labels = stage(keys.select("id", F.col("id").alias("person_id")).distinct())
     while True:  # as often as a chain of links is long
         lowest = stage(keys.join(labels, "id").groupBy("key").agg(F.min("person_id").alias("low")))

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import glob
+import itertools
 import json
+import random
 import tempfile
 
 import pytest
@@ -149,6 +151,35 @@ def test_double_records_are_linked_and_strangers_are_not(spark, store):
     assert tuple(link_quality(linked, pairs).first()) == (1 / 7, 1 / 2)
 
 
+def test_names_that_lose_one_character_each_are_linked(spark, store):
+    dealt = random.Random(5)
+    names = sorted({"".join(dealt.choice("abcé玲") for _ in range(dealt.randint(5, 7))) for _ in range(150)})
+    people = spark.createDataFrame([(i, n, 30, ("York", "12345")) for i, n in enumerate(names)], "id long, name string, age int, address struct<city:string,postcode:string>")
+    shorter = [{n} | {n[:i] + n[i + 1 :] for i in range(len(n))} for n in names]
+    person = list(range(len(names)))
+    for i, j in itertools.combinations(range(len(names)), 2):
+        if shorter[i] & shorter[j]:
+            low, high = sorted((person[i], person[j]))
+            person = [low if p == high else p for p in person]
+    linked = link_persons(people, lambda df: store.stage(df, "links"))
+    assert 10 < len(set(person)) < len(names) - 10
+    assert {r.id: r.person_id for r in linked.collect()} == dict(enumerate(person))
+
+
+def test_strangers_at_one_address_are_not_written_many_times(spark, store):
+    names = F.substring(F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop"), 1, 30)
+    people = spark.range(300).select("id", names.alias("name"), F.lit(30).alias("age"), F.struct(F.lit("York").alias("city"), F.lit("12345").alias("postcode")).alias("address"))
+    written = []
+
+    def stage(df):
+        rows = store.stage(df, "links")
+        written.append(rows.count())
+        return rows
+
+    assert link_persons(people, stage).where("id != person_id").count() == 0
+    assert sum(written) <= 300
+
+
 def test_no_erased_row_is_left_in_any_file(spark, store):
     people, changed, lines = _name("people"), _name("changes"), _name("lines")
     store.create_or_replace(_people(spark, [(i, f"person {i}", i) for i in range(10)]), people)
