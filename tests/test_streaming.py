@@ -132,6 +132,24 @@ def test_change_applier_respects_other_jobs(spark):
     assert sorted(tuple(r)[:2] + (r["geo.lat"],) for r in store.read(table).collect()) == [(0, "n", 1.5), (1, "first", 1.5), (3, "third", 1.5)]
 
 
+def test_a_table_is_written_with_one_join_per_micro_batch(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tw-applier-"))
+    table = TableName.of("spark_catalog", "default", unique_name("people"))
+    store.create_or_replace(spark.createDataFrame([(1, "a", 1, _h(0)), (2, "b", 2, _h(0))], "id long, name string, age int, updated_at timestamp"), table)
+    applier = sj.ChangeApplier.create(store, table, sj.EpochSink(f"{store.root}/q", sj.INVALID_CHANGE_SCHEMA))
+    joins, rewrite = [], store.rewrite
+
+    def counted(df, *args):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        rewrite(df, *args)
+
+    monkeypatch.setattr(store, "rewrite", counted)
+    for epoch, change in enumerate([(1, 1, "update", "x", None, _h(1)), (2, 3, "insert", "c", 3, _h(2))]):
+        applier(_changes(spark, [change]), epoch)
+    assert joins == [1, 1]
+    assert sorted((r.id, r.name, r.age) for r in store.read(table).collect()) == [(1, "x", 1), (2, "b", 2), (3, "c", 3)]
+
+
 def test_change_applier_keeps_the_order_of_changes_beside_other_jobs(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tw-order-"))
     table = TableName.of("spark_catalog", "default", unique_name("people"))
